@@ -1 +1,46 @@
-ORACLES: dict[str, str] = {}
+"""Reference SQL by query name, for comparing the Spark jobs with DuckDB.
+
+Each statement runs over views named after the input tables and states what
+the query of the same name returns.
+"""
+
+from __future__ import annotations
+
+from hardfit.operators import error_sql, profile_sql
+from hardfit.plans import training_sql
+from hardfit.sources import lines_sql, store_sql
+
+ORACLES: dict[str, str] = {
+    "ingest_age_lines": lines_sql.INGEST_AGE_LINES_SQL,
+    "ingest_labelled_lines": lines_sql.INGEST_LABELLED_LINES_SQL,
+    "stream_ingest_age_lines": lines_sql.INGEST_AGE_LINES_SQL,
+    "quarantine_malformed_lines": lines_sql.QUARANTINE_MALFORMED_LINES_SQL,
+    "union_inputs": lines_sql.UNION_INPUTS_SQL,
+    "gradient": error_sql.GRADIENT_SQL,
+    "gradient_step": error_sql.GRADIENT_STEP_SQL,
+    "evaluate_error": error_sql.EVALUATE_ERROR_SQL,
+    "confusion_counts": error_sql.CONFUSION_COUNTS_SQL,
+    "error_by_source": error_sql.ERROR_BY_SOURCE_SQL,
+    "error_by_day": error_sql.ERROR_BY_DAY_SQL,
+    "score_margin": error_sql.SCORE_MARGIN_SQL,
+    "score_probability": error_sql.SCORE_PROBABILITY_SQL,
+    "predict_class": error_sql.PREDICT_CLASS_SQL,
+    "derive_age_label": error_sql.DERIVE_AGE_LABEL_SQL,
+    "residuals": error_sql.RESIDUALS_SQL,
+    "age_histogram": profile_sql.AGE_HISTOGRAM_SQL,
+    "feature_profile": profile_sql.FEATURE_PROFILE_SQL,
+    "label_balance_by_cutoff": profile_sql.LABEL_BALANCE_BY_CUTOFF_SQL,
+    "label_values_by_source": profile_sql.LABEL_VALUES_BY_SOURCE_SQL,
+    "validation_by_source": profile_sql.VALIDATION_BY_SOURCE_SQL,
+    "load_models": store_sql.LOAD_MODELS_SQL,
+    "current_models": store_sql.CURRENT_MODELS_SQL,
+    "parse_round_reports": store_sql.PARSE_ROUND_REPORTS_SQL,
+    "dedupe_round_log": store_sql.DEDUPE_ROUND_LOG_SQL,
+    "best_error_running": store_sql.BEST_ERROR_RUNNING_SQL,
+    "best_cutoff_per_run": store_sql.BEST_CUTOFF_PER_RUN_SQL,
+    "resume_points": store_sql.RESUME_POINTS_SQL,
+    "validate_wide_rows": store_sql.VALIDATE_WIDE_ROWS_SQL,
+    "age_cutoff_sweep": training_sql.AGE_CUTOFF_SWEEP_SQL,
+    "sweep_cutoffs_history": training_sql.SWEEP_CUTOFFS_HISTORY_SQL,
+    "fit_labelled_history": training_sql.FIT_LABELLED_HISTORY_SQL,
+}
