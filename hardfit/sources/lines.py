@@ -20,6 +20,7 @@ from hardfit.functions.numbers import (
     all_finite,
     leading_fields,
     malformed_reason,
+    to_double,
     valid_line,
 )
 from hardfit.functions.scoring import element_columns
@@ -64,25 +65,34 @@ def _deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(KEY)
 
 
+def _valid_values(raw: DataFrame, d: int) -> DataFrame:
+    """Valid lines as separate double columns ``v0..v{d-1}``, one row per position.
+
+    The values travel through the deduplication shuffle as plain doubles, so
+    Spark uses a hash aggregation (an array would force a sort-based one).
+    """
+    parts = F.split(F.col("line"), ",", d + 1)
+    values = [to_double(F.get(parts, j)).alias(f"v{j}") for j in range(d)]
+    rows = raw.filter(valid_line(F.col("line"), d)).select(
+        "src", "byte_offset", *values, "written_at", "landed_at"
+    )
+    return _deduplicate(rows)
+
+
 def ingest_age_lines(raw: DataFrame) -> DataFrame:
     """Typed seven-feature rows, one per distinct file position with a valid line.
 
     Columns: src, byte_offset, features (7 doubles), age (= features[2]),
     finite (all 7 values finite), written_at, landed_at.
     """
-    rows = raw.filter(valid_line(F.col("line"), AGE_FIELDS)).select(
+    rows = _valid_values(raw, AGE_FIELDS)
+    features = F.array(*[F.col(f"v{j}") for j in range(AGE_FIELDS)])
+    return rows.select(
         "src",
         "byte_offset",
-        leading_fields(F.col("line"), AGE_FIELDS).alias("features"),
-        "written_at",
-        "landed_at",
-    )
-    return _deduplicate(rows).select(
-        "src",
-        "byte_offset",
-        "features",
-        F.col("features").getItem(AGE_INDEX).alias("age"),
-        all_finite(F.col("features")).alias("finite"),
+        features.alias("features"),
+        F.col(f"v{AGE_INDEX}").alias("age"),
+        all_finite(features).alias("finite"),
         "written_at",
         "landed_at",
     )
@@ -94,20 +104,15 @@ def ingest_labelled_lines(raw: DataFrame) -> DataFrame:
     Columns: src, byte_offset, features (3 doubles), label (double, not
     checked to be 0 or 1), finite (all 4 values finite), written_at, landed_at.
     """
-    rows = raw.filter(valid_line(F.col("line"), LABELLED_FIELDS)).select(
-        "src",
-        "byte_offset",
-        leading_fields(F.col("line"), LABELLED_FIELDS).alias("values"),
-        "written_at",
-        "landed_at",
-    )
     d = LABELLED_FIELDS - 1
-    return _deduplicate(rows).select(
+    rows = _valid_values(raw, LABELLED_FIELDS)
+    values = F.array(*[F.col(f"v{j}") for j in range(LABELLED_FIELDS)])
+    return rows.select(
         "src",
         "byte_offset",
-        F.slice("values", 1, d).alias("features"),
-        F.col("values").getItem(d).alias("label"),
-        all_finite(F.col("values")).alias("finite"),
+        F.array(*[F.col(f"v{j}") for j in range(d)]).alias("features"),
+        F.col(f"v{d}").alias("label"),
+        all_finite(values).alias("finite"),
         "written_at",
         "landed_at",
     )
