@@ -20,7 +20,7 @@ def _lit(w) -> Column:
 def element_columns(features: Column | str, d: int) -> list[Column]:
     """The first ``d`` elements of an array column, as separate columns."""
     arr = F.col(features) if isinstance(features, str) else features
-    return [arr.getItem(j) for j in range(d)]
+    return [F.get(arr, j) for j in range(d)]
 
 
 def margin(xs: Sequence[Column], weights: Sequence[float | Column] | Column) -> Column:
@@ -30,7 +30,7 @@ def margin(xs: Sequence[Column], weights: Sequence[float | Column] | Column) ->
     array column holding one model per row.
     """
     if isinstance(weights, Column):
-        ws = [weights.getItem(j) for j in range(len(xs))]
+        ws = [F.get(weights, j) for j in range(len(xs))]
     else:
         ws = [_lit(w) for w in weights]
     if len(ws) != len(xs):

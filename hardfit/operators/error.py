@@ -62,7 +62,7 @@ def gradient_sums(rows: DataFrame, weights: Sequence[float], cutoff: int) -> Dat
     r = _residual()
     scored = labelled(rows, weights, cutoff)
     return scored.agg(
-        F.array(*[F.sum(r * F.col("features").getItem(j)) for j in range(AGE_FIELDS)]).alias("g")
+        F.array(*[F.sum(r * F.get(F.col("features"), j)) for j in range(AGE_FIELDS)]).alias("g")
     )
 
 
@@ -222,10 +222,15 @@ MODELS_PER_PASS = 256
 def evaluate_many(rows: DataFrame, models: list[tuple[int, Sequence[float], int]]) -> DataFrame:
     """n, wrong and mse of many ``(key, weights, cutoff)`` models over the same rows.
 
-    Each pass expands every row against a literal list of up to
-    :data:`MODELS_PER_PASS` models inside its task and sums per model, so the
-    rows are read once per chunk and never shuffled.
+    The rows are first merged into distinct feature vectors with counts (one
+    aggregation, exact for these counts), so every model is evaluated against
+    the distinct vectors rather than every row. Each pass then expands the
+    vectors against a literal list of up to :data:`MODELS_PER_PASS` models
+    inside its task and sums per model.
     """
+    from hardfit.plans.training import training_table
+
+    rows = training_table(rows, AGE_FIELDS, label=None)
     xs = element_columns("features", AGE_FIELDS)
     age = F.col("features").getItem(AGE_INDEX)
     parts = []
@@ -236,11 +241,12 @@ def evaluate_many(rows: DataFrame, models: list[tuple[int, Sequence[float], int]
                      F.array(*[F.lit(float(w)) for w in ws]).alias("w"))
             for k, ws, c in chunk
         ]) if chunk else F.array().cast("array<struct<key:bigint,c:double,w:array<double>>>")
-        expanded = rows.select("features", F.explode(lits).alias("m"))
+        expanded = rows.select("features", "cnt", F.explode(lits).alias("m"))
         p = hard_class(margin(xs, F.col("m.w")))
         y = age_label(age, F.col("m.c"))
         parts.append(expanded.groupBy(F.col("m.key").alias("key")).agg(
-            F.count(F.lit(1)).alias("n"), F.count(F.when(p != y, 1)).alias("wrong")
+            F.sum("cnt").alias("n"),
+            F.sum(F.when(p != y, F.col("cnt")).otherwise(F.lit(0))).alias("wrong"),
         ))
     out = parts[0]
     for part in parts[1:]:

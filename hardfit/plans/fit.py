@@ -116,12 +116,16 @@ __all__ = [
 
 def learn_classifier(rows: DataFrame, d: int, key: Sequence[str], rules: Rules = FIT_RULES,
                      compress: bool = True) -> DataFrame:
-    """Fit the hard-threshold model and score every row with it.
-
-    ``rows`` has ``features`` and ``label`` (null for unlabelled rows, which
-    are scored but not trained on). Returns the key columns, ``score`` (the
-    margin; larger means class 1 is more likely) and ``prediction``.
+    """Fit the hard-threshold model and score every row with its best round.
+
+    The summed hard gradient overshoots, so the error need not fall from
+    round to round; the weights kept are those of the round with the fewest
+    misclassified training rows (the "pocket" rule). ``rows`` has
+    ``features`` and ``label`` (null for unlabelled rows, which are scored
+    but not trained on). Returns the key columns, ``score`` (the margin;
+    larger means class 1 is more likely) and ``prediction``.
     """
     model = fit(rows.filter(F.col("label").isNotNull()), d, rules=rules, compress=compress)
-    m = margin(element_columns("features", d), model.weights)
+    best = min(model.history, key=lambda h: (h["wrong"], h["round_no"]))
+    m = margin(element_columns("features", d), best["weights"])
     return rows.select(*key, m.alias("score"), hard_class(m).alias("prediction"))

@@ -39,9 +39,9 @@ def grouped_training_table(rows: DataFrame, group: str, d: int, compress: bool =
 
 def _margin(d: int) -> Column:
     w, x = F.col("weights"), F.col("features")
-    total = w.getItem(0) * x.getItem(0)
+    total = F.get(w, 0) * F.get(x, 0)
     for j in range(1, d):
-        total = total + w.getItem(j) * x.getItem(j)
+        total = total + F.get(w, j) * F.get(x, j)
     return total
 
 
@@ -55,7 +55,7 @@ def _round_sums(table: DataFrame, models: DataFrame, group: str, d: int, link: s
         F.sum(cnt).alias("s_n"),
         F.sum(cnt * r * r).alias("s_sse"),
         F.sum(F.when(r != 0, cnt).otherwise(F.lit(0))).alias("s_wrong"),
-        F.array(*[F.sum(cnt * r * F.col("features").getItem(j)) for j in range(d)]).alias("s_g"),
+        F.array(*[F.sum(cnt * r * F.get(F.col("features"), j)) for j in range(d)]).alias("s_g"),
     )
 
 

@@ -119,16 +119,16 @@ def _weighted_sums(scored: DataFrame, d: int, link: str, group: Column | None =
         F.sum(cnt).alias("n"),
         F.sum(cnt * r * r).alias("sse"),
         F.sum(F.when(r != 0, cnt).otherwise(F.lit(0))).alias("wrong"),
-    ] + [F.sum(cnt * r * x.getItem(j)).alias(f"g{j}") for j in range(d)]
+    ] + [F.sum(cnt * r * F.get(x, j)).alias(f"g{j}") for j in range(d)]
     if group is not None:
         return resid.groupBy(F.col("_g").alias("i")).agg(*aggs)
     return resid.agg(*aggs)
 
 
 def _margin_expr(ws: list[Column], x: Column) -> Column:
-    total = ws[0] * x.getItem(0)
+    total = ws[0] * F.get(x, 0)
     for j in range(1, len(ws)):
-        total = total + ws[j] * x.getItem(j)
+        total = total + ws[j] * F.get(x, j)
     return total
 
 
@@ -146,7 +146,7 @@ def _model_array(models: list[Model], d: int) -> Column:
 def _label(x: Column, label_index: int | None, cutoff: Column | int | None) -> Column:
     if label_index is None:
         return F.col("y")
-    return age_label(x.getItem(label_index), cutoff).cast("double")
+    return age_label(F.get(x, label_index), cutoff).cast("double")
 
 
 def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
@@ -168,7 +168,7 @@ def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
         )
         joined = table.join(F.broadcast(local), group)
         scored = joined.select(
-            "cnt", "features", "_g", _margin_expr([F.col("_w").getItem(j) for j in range(d)], x)
+            "cnt", "features", "_g", _margin_expr([F.get(F.col("_w"), j) for j in range(d)], x)
             .alias("m"), _label(x, label_index, None).alias("y"),
         )
         rows = _weighted_sums(scored, d, link, group=F.col("_g")).collect()

@@ -232,7 +232,7 @@ def stream_running_gradient(spark: SparkSession, tables_dir: str,
     scored = _scored_finite(stream, weights, cutoff)
     r = (F.col("p") - F.col("y")).cast("double")
     sums = scored.groupBy(F.lit(0).alias("k")).agg(
-        F.array(*[F.sum(r * F.col("features").getItem(j)) for j in range(AGE_FIELDS)]).alias("g"),
+        F.array(*[F.sum(r * F.get(F.col("features"), j)) for j in range(AGE_FIELDS)]).alias("g"),
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("p") != F.col("y"), 1)).alias("wrong"),
     )
