@@ -13,7 +13,7 @@ the file position, and it carries the parsed doubles rather than the raw text
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardfit.functions.numbers import (
@@ -65,7 +65,31 @@ def _deduplicate(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(KEY)
 
 
-def _valid_values(raw: DataFrame, d: int) -> DataFrame:
+SKIP = "skip"
+FAIL = "fail"
+
+
+def keep_valid(d: int, on_malformed: str = SKIP) -> Column:
+    """Filter condition for valid lines under a malformed-line policy.
+
+    ``"skip"`` drops malformed lines (they go to the quarantine instead);
+    ``"fail"`` fails the job at the first malformed line. The check is the
+    filter condition itself, so it runs inside the scan's tasks and cannot be
+    pruned away.
+    """
+    ok = valid_line(F.col("line"), d)
+    if on_malformed == SKIP:
+        return ok
+    if on_malformed != FAIL:
+        raise ValueError(f"on_malformed must be {SKIP!r} or {FAIL!r}")
+    message = F.concat(
+        F.lit("malformed line in "), F.col("src"), F.lit(" at byte "),
+        F.col("byte_offset").cast("string"),
+    )
+    return F.when(ok, F.lit(True)).otherwise(F.raise_error(message))
+
+
+def _valid_values(raw: DataFrame, d: int, on_malformed: str = SKIP) -> DataFrame:
     """Valid lines as separate double columns ``v0..v{d-1}``, one row per position.
 
     The values travel through the deduplication shuffle as plain doubles, so
@@ -73,19 +97,19 @@ def _valid_values(raw: DataFrame, d: int) -> DataFrame:
     """
     parts = F.split(F.col("line"), ",", d + 1)
     values = [to_double(F.get(parts, j)).alias(f"v{j}") for j in range(d)]
-    rows = raw.filter(valid_line(F.col("line"), d)).select(
+    rows = raw.filter(keep_valid(d, on_malformed)).select(
         "src", "byte_offset", *values, "written_at", "landed_at"
     )
     return _deduplicate(rows)
 
 
-def ingest_age_lines(raw: DataFrame) -> DataFrame:
+def ingest_age_lines(raw: DataFrame, on_malformed: str = SKIP) -> DataFrame:
     """Typed seven-feature rows, one per distinct file position with a valid line.
 
     Columns: src, byte_offset, features (7 doubles), age (= features[2]),
     finite (all 7 values finite), written_at, landed_at.
     """
-    rows = _valid_values(raw, AGE_FIELDS)
+    rows = _valid_values(raw, AGE_FIELDS, on_malformed)
     features = F.array(*[F.col(f"v{j}") for j in range(AGE_FIELDS)])
     return rows.select(
         "src",
@@ -98,14 +122,14 @@ def ingest_age_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def ingest_labelled_lines(raw: DataFrame) -> DataFrame:
+def ingest_labelled_lines(raw: DataFrame, on_malformed: str = SKIP) -> DataFrame:
     """Typed labelled rows: three features and the label as read.
 
     Columns: src, byte_offset, features (3 doubles), label (double, not
     checked to be 0 or 1), finite (all 4 values finite), written_at, landed_at.
     """
     d = LABELLED_FIELDS - 1
-    rows = _valid_values(raw, LABELLED_FIELDS)
+    rows = _valid_values(raw, LABELLED_FIELDS, on_malformed)
     values = F.array(*[F.col(f"v{j}") for j in range(LABELLED_FIELDS)])
     return rows.select(
         "src",

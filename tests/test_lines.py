@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def raw(spark, lines, src="s3://bucket/f.csv"):
+    # Made-up landed lines for the test, all from one invented file.
     rows = [(src, i * 100, line, T0, T0) for i, line in enumerate(lines)]
     return spark.createDataFrame(
         rows, "src string, byte_offset bigint, line string, written_at timestamp, landed_at timestamp"
@@ -108,3 +109,11 @@ def test_union_keeps_repeats(spark):
     )
     files = spark.createDataFrame([("a",), ("a",), ("b",)], "src string")
     assert union_inputs(df, files).count() == 5
+
+
+def test_fail_policy(spark):
+    df = raw(spark, ["1,2,1,1", "1,x,2,1"])
+    assert ingest_labelled_lines(df).count() == 1
+    with pytest.raises(Exception, match="malformed line"):
+        ingest_labelled_lines(df, on_malformed="fail").count()
+    assert ingest_labelled_lines(df.limit(1), on_malformed="fail").count() == 1

@@ -33,6 +33,7 @@ def test_weight_files(spark):
 
     t = dt.datetime(2026, 3, 1)
     later = dt.datetime(2026, 4, 1)
+    # Made-up weight files for the test.
     store = spark.createDataFrame([
         (1, "p", "1,1,1,1,1,1,1", t),
         (2, "p", "1,1,1,1,1,1,1,", later),
