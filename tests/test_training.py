@@ -106,3 +106,44 @@ def test_groups_equal_lone_fits(spark):
         assert close(out["a"]["weights"], lone_a.weights) and out["a"]["rounds"] == lone_a.round_no
         assert close(out["b"]["weights"], lone_b.weights) and out["b"]["rounds"] == lone_b.round_no
         assert out["b"]["converged"] is False and out["a"]["n"] == 6
+
+
+def test_fit_takes_one_more_pass_than_rounds(spark, monkeypatch):
+    from hardfit.plans import training
+
+    calls = []
+    real = training.pass_stats
+
+    def counting(*args, **kwargs):
+        calls.append(1)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(training, "pass_stats", counting)
+    m = fit(labelled(spark, SEPARABLE), 3, start=[1, -1, -1])
+    assert len(calls) == m.round_no + 1
+
+
+def test_sweep_shares_passes(spark, monkeypatch):
+    from hardfit.plans import training
+
+    calls = []
+    real = training.pass_stats
+
+    def counting(*args, **kwargs):
+        calls.append(1)
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(training, "pass_stats", counting)
+    rows = spark.createDataFrame([([float(v) for v in r],) for r in AGES], "features array<double>")
+    models = sweep_models(training_table(rows, 7, label=None))
+    assert len(calls) == max(m.round_no for m in models) + 1 <= 4
+
+
+def test_no_python_udf_in_training_plan(spark):
+    from hardfit.plans.training import _margin_expr, _weighted_sums
+    from pyspark.sql import functions as F
+
+    table = training_table(labelled(spark, SEPARABLE), 3)
+    scored = table.select("cnt", "features", _margin_expr([F.lit(1.0)] * 3, F.col("features")).alias("m"), "y")
+    plan = _weighted_sums(scored, 3, "hard")._jdf.queryExecution().executedPlan().toString()
+    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
