@@ -39,6 +39,7 @@ ORACLES: dict[str, str] = {
     "best_error_running": store_sql.BEST_ERROR_RUNNING_SQL,
     "best_cutoff_per_run": store_sql.BEST_CUTOFF_PER_RUN_SQL,
     "resume_points": store_sql.RESUME_POINTS_SQL,
+    "run_summary": store_sql.RUN_SUMMARY_SQL,
     "validate_wide_rows": store_sql.VALIDATE_WIDE_ROWS_SQL,
     "age_cutoff_sweep": training_sql.AGE_CUTOFF_SWEEP_SQL,
     "sweep_cutoffs_history": training_sql.SWEEP_CUTOFFS_HISTORY_SQL,

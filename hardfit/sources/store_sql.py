@@ -116,3 +116,32 @@ SELECT row_id, reason, length FROM (
   FROM wide_rows
 ) WHERE reason IS NOT NULL
 """
+
+RUN_SUMMARY_SQL = f"""
+WITH p AS (
+  SELECT *, CASE WHEN f = 'prefixed' THEN TRY_CAST(substr(t, 7) AS DOUBLE)
+                 WHEN f = 'bare' THEN TRY_CAST(t AS DOUBLE) END AS mse
+  FROM (
+    SELECT *, CASE WHEN t = '' THEN 'empty'
+                   WHEN starts_with(t, 'MSE = ') AND regexp_matches(substr(t, 7), '{NUMBER_RE}') THEN 'prefixed'
+                   WHEN regexp_matches(t, '{NUMBER_RE}') THEN 'bare' ELSE 'bad' END AS f
+    FROM (SELECT *, {_REPORT} AS t FROM round_log)
+  )
+),
+runs AS (
+  SELECT run_id, CASE WHEN count(cutoff) > 0 THEN 'sweep' ELSE 'fit' END AS kind,
+         arg_min(start_model_id, (logged_at, start_model_id)) FILTER (WHERE start_model_id IS NOT NULL)
+           AS start_model_id,
+         count(*)::BIGINT AS log_rows,
+         count(DISTINCT (cutoff, round_no))::BIGINT AS rounds,
+         count(DISTINCT cutoff)::BIGINT AS cutoffs,
+         min(logged_at) AS first_logged, max(logged_at) AS last_logged,
+         count(DISTINCT cutoff) FILTER (WHERE cutoff IS NOT NULL AND mse <= 0.5) AS sweep_ok,
+         max(CASE WHEN mse <= 0.1 THEN 1 ELSE 0 END) AS fit_ok
+  FROM p GROUP BY run_id
+)
+SELECT r.run_id, r.kind, r.start_model_id, m.path AS start_path, r.log_rows, r.rounds, r.cutoffs,
+       r.first_logged, r.last_logged,
+       (CASE WHEN r.kind = 'sweep' THEN r.sweep_ok ELSE r.fit_ok END)::BIGINT AS converged_units
+FROM runs r LEFT JOIN model_store m ON m.model_id = r.start_model_id
+"""
