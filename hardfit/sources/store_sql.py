@@ -145,3 +145,18 @@ SELECT r.run_id, r.kind, r.start_model_id, m.path AS start_path, r.log_rows, r.r
        (CASE WHEN r.kind = 'sweep' THEN r.sweep_ok ELSE r.fit_ok END)::BIGINT AS converged_units
 FROM runs r LEFT JOIN model_store m ON m.model_id = r.start_model_id
 """
+
+RUN_BEST_MODELS_SQL = f"""
+WITH r AS ({_ROUNDS}),
+w AS ({BEST_CUTOFF_PER_RUN_SQL}),
+j AS (SELECT r.*, w.best_mse FROM r JOIN w ON r.run_id = w.run_id AND r.cutoff = w.cutoff),
+pick AS (
+  SELECT run_id, cutoff,
+         coalesce(min(round_no) FILTER (WHERE mse = best_mse), max(round_no)) AS round_no
+  FROM j GROUP BY run_id, cutoff
+)
+SELECT run_id, cutoff, round_no, mse, weights FROM (
+  SELECT j.run_id, j.cutoff, j.round_no, j.mse, {_parsed('j.weights_text')}
+  FROM pick p JOIN j ON p.run_id = j.run_id AND p.cutoff = j.cutoff AND p.round_no = j.round_no
+)
+"""
