@@ -7,6 +7,7 @@ tolerance 0.5.
 from __future__ import annotations
 
 from hardfit.sources.lines_sql import AGE_ROWS_SQL
+from hardfit.sources.store_sql import CURRENT_MODELS_SQL, RUN_BEST_MODELS_SQL
 
 
 def margin_sql(weights: list[str] | list[float], x: str = "features") -> str:
@@ -95,3 +96,76 @@ FROM (
   FROM ({AGE_ROWS_SQL})
 )
 """
+
+_MODELS_7 = f"""
+SELECT model_id, path, weights FROM ({CURRENT_MODELS_SQL}) WHERE valid AND dim = 7
+"""
+
+
+def _list_margin(w: str, x: str, d: int) -> str:
+    return " + ".join(f"{w}[{j}] * {x}[{j}]" for j in range(1, d + 1))
+
+
+EVALUATE_MODELS_SQL = f"""
+SELECT m.model_id, m.path, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE {hard_sql(_list_margin('m.weights', 'a.features', 7))}
+                              <> {label_sql('a.features[3]', '18')})::BIGINT AS wrong,
+       (count(*) FILTER (WHERE {hard_sql(_list_margin('m.weights', 'a.features', 7))}
+                               <> {label_sql('a.features[3]', '18')}))::DOUBLE / count(*) AS mse
+FROM ({AGE_ROWS_SQL}) a, ({_MODELS_7}) m
+WHERE a.finite
+GROUP BY m.model_id, m.path
+"""
+
+SCORE_MODELS_SQL = f"""
+SELECT a.src, a.byte_offset, m.model_id, {_list_margin('m.weights', 'a.features', 7)} AS margin,
+       {hard_sql(_list_margin('m.weights', 'a.features', 7))}::INTEGER AS prediction
+FROM ({AGE_ROWS_SQL}) a, ({_MODELS_7}) m
+"""
+
+_WIDE_MARGIN = ("list_reduce(list_transform(range(1, 65), lambda j: m.weights[j] * "
+                "CAST(w.features[j] AS DOUBLE)), lambda acc, t: acc + t)")
+
+SCORE_WIDE_ROWS_SQL = f"""
+SELECT row_id, model_id, margin, {hard_sql('margin')}::INTEGER AS prediction FROM (
+  SELECT w.row_id, m.model_id, {_WIDE_MARGIN} AS margin
+  FROM wide_rows w, (SELECT model_id, weights FROM ({CURRENT_MODELS_SQL}) WHERE valid AND dim = 64) m
+  WHERE w.features IS NOT NULL AND len(w.features) = 64
+    AND len(list_filter(w.features, lambda v: v IS NULL)) = 0
+)
+"""
+
+_RUN_BEST = f"""
+SELECT run_id, cutoff, mse, weights FROM ({RUN_BEST_MODELS_SQL})
+WHERE weights IS NOT NULL AND len(weights) = 7
+"""
+
+EVALUATE_RUN_BEST_MODELS_SQL = f"""
+SELECT b.run_id, b.cutoff::INTEGER AS cutoff, b.mse AS logged_mse, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE {hard_sql(_list_margin('b.weights', 'a.features', 7))}
+                              <> {label_sql('a.features[3]', 'b.cutoff')})::BIGINT AS wrong,
+       (count(*) FILTER (WHERE {hard_sql(_list_margin('b.weights', 'a.features', 7))}
+                               <> {label_sql('a.features[3]', 'b.cutoff')}))::DOUBLE / count(*) AS mse
+FROM ({AGE_ROWS_SQL}) a, ({_RUN_BEST}) b
+WHERE a.finite
+GROUP BY b.run_id, b.cutoff, b.mse
+"""
+
+STREAM_SCORE_AGE_LINES_SQL = f"""
+SELECT src, byte_offset, {margin_sql(ONES)} AS margin,
+       {hard_sql(margin_sql(ONES))}::INTEGER AS prediction, landed_at
+FROM ({AGE_ROWS_SQL})
+"""
+
+STREAM_RUNNING_GRADIENT_SQL = f"""
+SELECT g.j, g.gradient, e.n, e.wrong FROM ({GRADIENT_SQL}) g, ({EVALUATE_ERROR_SQL}) e
+"""
+
+STREAM_ERROR_WINDOWS_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, written_at) AS window_start, count(*)::BIGINT AS n,
+       count(*) FILTER (WHERE p <> y)::BIGINT AS wrong,
+       (count(*) FILTER (WHERE p <> y))::DOUBLE / count(*) AS mse
+FROM ({SCORED_SQL})
+WHERE written_at IS NOT NULL AND landed_at - written_at <= INTERVAL 24 HOUR
+GROUP BY 1
+"""

@@ -45,4 +45,18 @@ ORACLES: dict[str, str] = {
     "age_cutoff_sweep": training_sql.AGE_CUTOFF_SWEEP_SQL,
     "sweep_cutoffs_history": training_sql.SWEEP_CUTOFFS_HISTORY_SQL,
     "fit_labelled_history": training_sql.FIT_LABELLED_HISTORY_SQL,
+    "labelled_fit": training_sql.LABELLED_FIT_SQL,
+    "fit_per_source": training_sql.FIT_PER_SOURCE_SQL,
+    "holdout_evaluate": training_sql.HOLDOUT_EVALUATE_SQL,
+    "sweep_winner_scores": training_sql.SWEEP_WINNER_SCORES_SQL,
+    "evaluate_models": error_sql.EVALUATE_MODELS_SQL,
+    "score_models": error_sql.SCORE_MODELS_SQL,
+    "score_wide_rows": error_sql.SCORE_WIDE_ROWS_SQL,
+    "evaluate_run_best_models": error_sql.EVALUATE_RUN_BEST_MODELS_SQL,
+    "stream_score_age_lines": error_sql.STREAM_SCORE_AGE_LINES_SQL,
+    "stream_running_gradient": error_sql.STREAM_RUNNING_GRADIENT_SQL,
+    "stream_error_windows": error_sql.STREAM_ERROR_WINDOWS_SQL,
+    "stream_round_monitor": store_sql.STREAM_ROUND_MONITOR_SQL,
+    "stream_dedupe_lines": lines_sql.STREAM_DEDUPE_LINES_SQL,
+    "upsert_run_models": store_sql.UPSERT_RUN_MODELS_SQL,
 }

@@ -88,3 +88,61 @@ FIT_HISTORY_SQL = recursive_fit_sql(
 FIT_LABELLED_HISTORY_SQL = f"""
 SELECT round_no::INTEGER AS round_no, mse, wrong, w AS weights FROM ({FIT_HISTORY_SQL})
 """
+
+LABELLED_FIT_SQL = f"""
+WITH h AS ({FIT_HISTORY_SQL})
+SELECT (SELECT count(*) FROM ({LABELLED_ROWS_SQL}) WHERE finite)::BIGINT AS n,
+       round_no::INTEGER AS rounds, mse, mse <= 0.1 AS converged, w AS weights
+FROM h WHERE round_no = (SELECT max(round_no) FROM h)
+"""
+
+_SOURCE_HISTORY_SQL = recursive_fit_sql(
+    f"SELECT src, features AS x, label AS y FROM ({LABELLED_ROWS_SQL}) WHERE finite",
+    3, "[0.0, 0.0, 0.0]::DOUBLE[]", 0.05, 0.1, 100, "r.y",
+    keys="src", key_cols="s.src,", key_join="r.src = s.src",
+).replace("SELECT s.src, 0 AS round_no", "SELECT src, 0 AS round_no")
+
+FIT_PER_SOURCE_SQL = f"""
+WITH h AS ({_SOURCE_HISTORY_SQL}),
+n AS (SELECT src, count(*)::BIGINT AS n FROM ({LABELLED_ROWS_SQL}) WHERE finite GROUP BY src)
+SELECT h.src, n.n, h.round_no::INTEGER AS rounds, h.mse, h.mse <= 0.1 AS converged, h.w AS weights
+FROM h JOIN n ON h.src = n.src
+WHERE h.round_no = (SELECT max(round_no) FROM h h2 WHERE h2.src = h.src)
+"""
+
+_HOLDOUT_TRAIN = (f"SELECT features AS x, label AS y FROM ({LABELLED_ROWS_SQL}) "
+                  "WHERE finite AND landed_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'")
+
+_HOLDOUT_HISTORY_SQL = recursive_fit_sql(
+    _HOLDOUT_TRAIN, 3, "[0.0, 0.0, 0.0]::DOUBLE[]", 0.05, 0.1, 100, "r.y",
+)
+
+HOLDOUT_EVALUATE_SQL = f"""
+WITH h AS ({_HOLDOUT_HISTORY_SQL}),
+last AS (SELECT * FROM h WHERE round_no = (SELECT max(round_no) FROM h)),
+test AS (
+  SELECT features AS x, label AS y FROM ({LABELLED_ROWS_SQL})
+  WHERE finite AND NOT (landed_at < TIMESTAMPTZ '2026-06-01 00:00:00+00')
+),
+scored AS (
+  SELECT ({hard_sql(_margin('last.w', 't.x', 3))} - t.y)::DOUBLE AS r FROM test t, last
+)
+SELECT (SELECT count(*) FROM ({_HOLDOUT_TRAIN}))::BIGINT AS n_train,
+       (SELECT count(*) FROM test)::BIGINT AS n_test,
+       last.round_no::INTEGER AS rounds, last.mse AS train_mse,
+       (SELECT count(*) FILTER (WHERE r <> 0) FROM scored)::BIGINT AS test_wrong,
+       (SELECT avg(r * r) FROM scored) AS test_mse,
+       last.w AS weights
+FROM last
+"""
+
+SWEEP_WINNER_SCORES_SQL = f"""
+WITH s AS ({AGE_CUTOFF_SWEEP_SQL}),
+win AS (SELECT cutoff, weights FROM s WHERE is_winner)
+SELECT a.src, a.byte_offset, win.cutoff::INTEGER AS cutoff,
+       {label_sql('a.features[3]', 'win.cutoff')}::INTEGER AS label,
+       {hard_sql(_margin('win.weights', 'a.features', 7))}::INTEGER AS prediction,
+       {label_sql('a.features[3]', 'win.cutoff')} <> {hard_sql(_margin('win.weights', 'a.features', 7))}
+         AS wrong
+FROM ({AGE_ROWS_SQL}) a, win
+"""

@@ -71,3 +71,9 @@ WITH files AS (
 )
 SELECT a.src, a.byte_offset, a.line FROM age_lines a JOIN files f ON a.src = f.src
 """
+
+STREAM_DEDUPE_LINES_SQL = """
+SELECT DISTINCT 'age_lines' AS table_name, src, byte_offset, line, written_at, landed_at FROM age_lines
+UNION ALL
+SELECT DISTINCT 'labelled_lines', src, byte_offset, line, written_at, landed_at FROM labelled_lines
+"""

@@ -160,3 +160,42 @@ SELECT run_id, cutoff, round_no, mse, weights FROM (
   FROM pick p JOIN j ON p.run_id = j.run_id AND p.cutoff = j.cutoff AND p.round_no = j.round_no
 )
 """
+
+STREAM_ROUND_MONITOR_SQL = f"""
+SELECT run_id, count(*)::BIGINT AS log_rows, max(logged_at) AS last_logged,
+       least(1.0, coalesce(min(CASE WHEN NOT isnan(mse) THEN mse END), 1.0)) AS best_mse,
+       count(DISTINCT (cutoff, round_no))::BIGINT AS rounds
+FROM ({PARSE_ROUND_REPORTS_SQL.replace('SELECT run_id, cutoff, round_no, logged_at, format,', 'SELECT run_id, cutoff, round_no, logged_at, format, report,')})
+GROUP BY run_id
+"""
+
+_FINALS = f"""
+SELECT d.run_id, d.cutoff, d.weights_text, d.logged_at
+FROM ({DEDUPE_ROUND_LOG_SQL}) d
+WHERE d.round_no = (SELECT max(d2.round_no) FROM round_log d2
+                    WHERE d2.run_id = d.run_id AND d2.cutoff IS NOT DISTINCT FROM d.cutoff)
+"""
+
+UPSERT_RUN_MODELS_SQL = f"""
+WITH runs AS (
+  SELECT 's3://cohort-models/runs/' || run_id::VARCHAR || '/' || coalesce(cutoff::VARCHAR, 'fit')
+           || '/data.txt' AS path, weights_text, logged_at AS saved_at, 'run' AS origin,
+         run_id, 0 AS rank
+  FROM ({_FINALS})
+),
+stored AS (
+  SELECT path, weights_text, saved_at, 'store' AS origin, NULL::BIGINT AS run_id, 1 AS rank
+  FROM model_store
+),
+merged AS (
+  SELECT * FROM stored
+  UNION ALL
+  SELECT r.* FROM runs r
+  WHERE NOT EXISTS (SELECT 1 FROM stored s WHERE s.path = r.path AND s.weights_text = r.weights_text
+                    AND s.saved_at = r.saved_at)
+)
+SELECT path, arg_max(weights_text, (saved_at, rank)) AS weights_text, max(saved_at) AS saved_at,
+       arg_max(origin, (saved_at, rank)) AS origin, arg_max(run_id, (saved_at, rank)) AS run_id,
+       count(*)::BIGINT AS versions
+FROM merged GROUP BY path
+"""

@@ -51,9 +51,23 @@ QUERIES = {
     "age_cutoff_sweep": jobs.age_cutoff_sweep_job,
     "sweep_cutoffs_history": jobs.sweep_cutoffs_history_job,
     "fit_labelled_history": jobs.fit_labelled_history_job,
+    "labelled_fit": jobs.labelled_fit_job,
+    "fit_per_source": jobs.fit_per_source_job,
+    "holdout_evaluate": jobs.holdout_evaluate_job,
+    "sweep_winner_scores": jobs.sweep_winner_scores_job,
+    "evaluate_models": error.evaluate_models_job,
+    "score_models": score.score_models_job,
+    "score_wide_rows": score.score_wide_rows_job,
+    "evaluate_run_best_models": error.evaluate_run_best_models_job,
+    "stream_score_age_lines": stream_jobs.stream_score_age_lines_job,
+    "stream_running_gradient": stream_jobs.stream_running_gradient_job,
+    "stream_error_windows": stream_jobs.stream_error_windows_job,
+    "stream_round_monitor": stream_jobs.stream_round_monitor_job,
+    "stream_dedupe_lines": stream_jobs.stream_dedupe_lines_job,
+    "upsert_run_models": source_jobs.upsert_run_models_job,
 }
 
-SLOW = {"fit_labelled_history"}
+SLOW = {"fit_labelled_history", "labelled_fit", "fit_per_source", "holdout_evaluate"}
 
 
 def _norm(v):
@@ -95,7 +109,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", sorted(set(ORACLES) - SLOW - {"age_cutoff_sweep",
-                                                                "sweep_cutoffs_history"}))
+                                                                "sweep_cutoffs_history",
+                                                                "sweep_winner_scores"}))
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     compare(spark, os.path.join(data_root, "odd"), name)
 
