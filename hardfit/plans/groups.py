@@ -79,14 +79,26 @@ def fit_groups(rows: DataFrame, group: str, d: int, rules: Rules = FIT_RULES,
 
 def _fit_groups_in_driver(table: DataFrame, keys: list, group: str, d: int, rules: Rules,
                           start: Sequence[float] | None) -> DataFrame:
-    w0 = [float(v) for v in (start or [0.0] * d)]
-    models = [Model(key=k, weights=list(w0)) for k in keys]
-    train(table, models, d, rules, group=group, require_rows=False)
+    """Driver-held weights; the rows carry a dense group number ``_gid``.
+
+    The group keys are numbered once (a broadcast join of the small key list,
+    written to the checkpoint folder), so each round looks up a row's weights
+    by position in one literal array instead of joining on the key.
+    """
     spark = table.sparkSession
-    schema = (f"`{group}` {dict(table.dtypes)[group]}, n bigint, rounds int, mse double, "
+    key_type = dict(table.dtypes)[group]
+    numbering = spark.createDataFrame(
+        [(k, i) for i, k in enumerate(keys)], f"`{group}` {key_type}, _gid int"
+    )
+    numbered = cut_lineage(table.join(F.broadcast(numbering), group).drop(group))
+    w0 = [float(v) for v in (start or [0.0] * d)]
+    models = [Model(key=i, weights=list(w0)) for i in range(len(keys))]
+    train(numbered, models, d, rules, group="_gid", require_rows=False)
+    schema = (f"`{group}` {key_type}, n bigint, rounds int, mse double, "
               "converged boolean, weights array<double>")
     return spark.createDataFrame(
-        [(m.key, m.n, m.round_no, m.mse, m.converged, list(m.weights)) for m in models], schema
+        [(keys[m.key], m.n, m.round_no, m.mse, m.converged, list(m.weights)) for m in models],
+        schema,
     )
 
 

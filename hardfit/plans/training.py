@@ -32,6 +32,7 @@ The driver holds only the weights of the models being trained, never rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -149,17 +150,103 @@ def _label(x: Column, label_index: int | None, cutoff: Column | int | None) -> C
     return age_label(F.get(x, label_index), cutoff).cast("double")
 
 
+def single_pass_sql(view: str, d: int, link: str, label_index: int | None) -> str:
+    """One pass of a single model as SQL with the weights (and cutoff) as parameters.
+
+    Used for long single-model fits: the statement is parsed in one call, so a
+    round costs one short planning step instead of building expressions
+    column by column. Parameters: ``w0 .. w{d-1}`` and, for derived labels,
+    ``cutoff``.
+    """
+    m = " + ".join(f":w{j} * get(features, {j})" for j in range(d))
+    if label_index is None:
+        y = "y"
+    else:
+        age = f"get(features, {label_index})"
+        y = f"CAST({age} >= :cutoff AND NOT isnan({age}) AS DOUBLE)"
+    p = "CAST(m >= 0 AND NOT isnan(m) AS DOUBLE)" if link == HARD else "1.0D / (1.0D + exp(-m))"
+    g = ", ".join(f"sum(cnt * r * get(features, {j})) AS g{j}" for j in range(d))
+    return (
+        "SELECT sum(cnt) AS n, sum(cnt * r * r) AS sse, "
+        f"sum(CASE WHEN r <> 0 THEN cnt ELSE 0 END) AS wrong, {g} "
+        f"FROM (SELECT cnt, features, {p} - y AS r "
+        f"FROM (SELECT cnt, features, {y} AS y, {m} AS m FROM {view}))"
+    )
+
+
+SINGLE_TASK_WORK = 4_000_000
+"""Largest rows-times-models product a pass runs as one task without a shuffle.
+
+Below it the training table is read by a single task (no shuffle stage, so
+the fixed cost of a round is smallest); above it the pass is spread over all
+partitions of the table with partial sums per task.
+"""
+
+DENSE_WEIGHTS = 200_000
+"""Most weights (groups times features) passed to a grouped pass as one literal array."""
+
+
+def _double_sql(v: float) -> str:
+    if v != v:
+        return "CAST('NaN' AS DOUBLE)"
+    if v in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if v < 0 else ''}Infinity' AS DOUBLE)"
+    return repr(float(v)) + "D"
+
+
+def grouped_pass_sql(view: str, models: list[Model], d: int, link: str) -> str:
+    """One pass of many per-group models over rows numbered by group (``_gid``).
+
+    The weights of every group sit in one literal array, ``d`` values per
+    group number, and null for groups that have finished; each row reads its
+    own weights by position, so no join is needed.
+    """
+    slots = max(m.key for m in models) + 1
+    flat = ["NULL"] * (slots * d)
+    for m in models:
+        for j, w in enumerate(m.weights):
+            flat[m.key * d + j] = _double_sql(w)
+    weights = "array(" + ", ".join(flat) + ")"
+    m_expr = " + ".join(f"get(w, _gid * {d} + {j}) * get(features, {j})" for j in range(d))
+    p = "CAST(m >= 0 AND NOT isnan(m) AS DOUBLE)" if link == HARD else "1.0D / (1.0D + exp(-m))"
+    g = ", ".join(f"sum(cnt * r * get(features, {j})) AS g{j}" for j in range(d))
+    return (
+        "SELECT _gid AS i, sum(cnt) AS n, sum(cnt * r * r) AS sse, "
+        f"sum(CASE WHEN r <> 0 THEN cnt ELSE 0 END) AS wrong, {g} "
+        f"FROM (SELECT _gid, cnt, features, {p} - y AS r "
+        f"FROM (SELECT _gid, cnt, features, y, {m_expr} AS m "
+        f"FROM (SELECT *, {weights} AS w FROM {view}) WHERE get(w, _gid * {d}) IS NOT NULL)) "
+        "GROUP BY _gid"
+    )
+
+
 def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
-               label_index: int | None = None, group: str | None = None) -> list[dict]:
+               label_index: int | None = None, group: str | None = None,
+               view: str | None = None) -> list[dict]:
     """n, sse, wrong and gradient of each model at its current weights, in one pass.
 
     With ``label_index`` the label is derived per model: 1 when
     ``features[label_index]`` is at or above the model's cutoff. Otherwise the
     table's ``y`` column is the label. With ``group`` each model trains on
     the rows whose ``group`` value equals its key; the small model list is
-    broadcast and joined on that column.
+    broadcast and joined on that column. ``view``, when given, names a
+    temporary view of ``table`` used for the single-model pass.
     """
     x = F.col("features")
+    if group is None and len(models) == 1 and view is not None:
+        mdl = models[0]
+        args = {f"w{j}": float(w) for j, w in enumerate(mdl.weights)}
+        if label_index is not None:
+            args["cutoff"] = float(mdl.cutoff)
+        sql = single_pass_sql(view, d, link, label_index)
+        return [_row_stats(table.sparkSession.sql(sql, args=args).collect()[0], d)]
+    dense = (group == "_gid" and view is not None and label_index is None
+             and (max(m.key for m in models) + 1) * d <= DENSE_WEIGHTS)
+    if dense:
+        rows = table.sparkSession.sql(grouped_pass_sql(view, models, d, link)).collect()
+        by_key = {r["i"]: _row_stats(r, d) for r in rows}
+        empty = {"n": 0, "sse": None, "wrong": 0, "g": [0.0] * d}
+        return [by_key.get(m.key, empty) for m in models]
     if group is not None:
         spark = table.sparkSession
         local = spark.createDataFrame(
@@ -217,32 +304,49 @@ def train(table: DataFrame, models: list[Model], d: int, rules: Rules,
         if mdl.round_no >= rules.max_rounds:
             mdl.done = True
     active = [m for m in models if not m.done]
-    first = True
-    while active:
-        stats = pass_stats(table, active, d, rules.link, label_index, group)
-        if first and require_rows and all(s["n"] == 0 for s in stats):
-            raise ValueError("no valid rows to train on")
-        for mdl, s in zip(active, stats):
-            mdl.n = s["n"]
-            if not first:
-                mse = (s["sse"] / s["n"]) if s["n"] else None
-                mdl.mse, mdl.wrong = mse, s["wrong"]
-                mdl.history.append({
-                    "round_no": mdl.round_no,
-                    "mse": mse,
-                    "wrong": s["wrong"],
-                    "weights": list(mdl.weights),
-                })
-                if (mse is not None and mse <= rules.tolerance) or mdl.round_no >= rules.max_rounds:
-                    mdl.done = True
-                    continue
-            mdl.weights = [w - rules.rate * g for w, g in zip(mdl.weights, s["g"])]
-            mdl.round_no += 1
-        first = False
-        active = [m for m in active if not m.done]
+    spark = table.sparkSession
+    rows = table.count()
+    one_task = table.coalesce(1)
+    view = f"hardfit_pass_{uuid.uuid4().hex}"
+    table.createOrReplaceTempView(view)
+    one_task.createOrReplaceTempView(view + "_one")
+    try:
+        first = True
+        while active:
+            small = rows * len(active) <= SINGLE_TASK_WORK
+            source, name = (one_task, view + "_one") if small else (table, view)
+            stats = pass_stats(source, active, d, rules.link, label_index, group, name)
+            if first and require_rows and all(s["n"] == 0 for s in stats):
+                raise ValueError("no valid rows to train on")
+            _advance(active, stats, rules, first)
+            first = False
+            active = [m for m in active if not m.done]
+    finally:
+        spark.catalog.dropTempView(view)
+        spark.catalog.dropTempView(view + "_one")
     return models
 
 
+def _advance(active: list[Model], stats: list[dict], rules: Rules, first: bool) -> None:
+    """Record the evaluated round of each model, stop it or take its next step."""
+    for mdl, s in zip(active, stats):
+        mdl.n = s["n"]
+        if not first:
+            mse = (s["sse"] / s["n"]) if s["n"] else None
+            mdl.mse, mdl.wrong = mse, s["wrong"]
+            mdl.history.append({
+                "round_no": mdl.round_no,
+                "mse": mse,
+                "wrong": s["wrong"],
+                "weights": list(mdl.weights),
+            })
+            if (mse is not None and mse <= rules.tolerance) or mdl.round_no >= rules.max_rounds:
+                mdl.done = True
+                continue
+        mdl.weights = [w - rules.rate * g for w, g in zip(mdl.weights, s["g"])]
+        mdl.round_no += 1
+
+
 HISTORY_SCHEMA = T.StructType([
     T.StructField("round_no", T.IntegerType()),
     T.StructField("mse", T.DoubleType()),
