@@ -220,6 +220,41 @@ def grouped_pass_sql(view: str, models: list[Model], d: int, link: str) -> str:
     )
 
 
+def multi_pass_sql(view: str, models: list[Model], d: int, link: str,
+                   label_index: int | None) -> str:
+    """One pass of several models over the same rows, as one SQL statement.
+
+    Each row is expanded against a literal array of the models (number,
+    cutoff, weights) inside its own task and the sums are grouped by model
+    number, partial per task first. The statement is parsed in one call, so
+    a pass over many models plans as quickly as a pass over one.
+    """
+    def cutoff(mdl: Model) -> str:
+        return "CAST(NULL AS DOUBLE)" if mdl.cutoff is None else _double_sql(float(mdl.cutoff))
+
+    structs = ", ".join(
+        f"named_struct('i', {i}, 'c', {cutoff(mdl)}, "
+        + ", ".join(f"'w{j}', {_double_sql(w)}" for j, w in enumerate(mdl.weights)) + ")"
+        for i, mdl in enumerate(models)
+    )
+    m = " + ".join(f"mod.w{j} * get(features, {j})" for j in range(d))
+    if label_index is None:
+        y, carried = "y", "y, "
+    else:
+        age = f"get(features, {label_index})"
+        y, carried = f"CAST({age} >= mod.c AND NOT isnan({age}) AS DOUBLE)", ""
+    p = "CAST(m >= 0 AND NOT isnan(m) AS DOUBLE)" if link == HARD else "1.0D / (1.0D + exp(-m))"
+    g = ", ".join(f"sum(cnt * r * get(features, {j})) AS g{j}" for j in range(d))
+    return (
+        "SELECT i, sum(cnt) AS n, sum(cnt * r * r) AS sse, "
+        f"sum(CASE WHEN r <> 0 THEN cnt ELSE 0 END) AS wrong, {g} "
+        f"FROM (SELECT i, cnt, features, {p} - y AS r "
+        f"FROM (SELECT mod.i AS i, cnt, features, {y} AS y, {m} AS m "
+        f"FROM (SELECT cnt, features, {carried}explode(array({structs})) AS mod FROM {view}))) "
+        "GROUP BY i"
+    )
+
+
 def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
                label_index: int | None = None, group: str | None = None,
                view: str | None = None) -> list[dict]:
@@ -230,7 +265,7 @@ def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
     table's ``y`` column is the label. With ``group`` each model trains on
     the rows whose ``group`` value equals its key; the small model list is
     broadcast and joined on that column. ``view``, when given, names a
-    temporary view of ``table`` used for the single-model pass.
+    temporary view of ``table`` that the passes query as SQL.
     """
     x = F.col("features")
     if group is None and len(models) == 1 and view is not None:
@@ -247,7 +282,9 @@ def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
         by_key = {r["i"]: _row_stats(r, d) for r in rows}
         empty = {"n": 0, "sse": None, "wrong": 0, "g": [0.0] * d}
         return [by_key.get(m.key, empty) for m in models]
-    if group is not None:
+    if group is None and view is not None:
+        rows = table.sparkSession.sql(multi_pass_sql(view, models, d, link, label_index)).collect()
+    elif group is not None:
         spark = table.sparkSession
         local = spark.createDataFrame(
             [(mdl.key, i, [float(w) for w in mdl.weights]) for i, mdl in enumerate(models)],
