@@ -147,3 +147,50 @@ def test_no_python_udf_in_training_plan(spark):
     scored = table.select("cnt", "features", _margin_expr([F.lit(1.0)] * 3, F.col("features")).alias("m"), "y")
     plan = _weighted_sums(scored, 3, "hard")._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def _same_stats(a, b):
+    def num(x, y):
+        return (x is None and y is None) or (x != x and y != y) or x == y
+
+    return len(a) == len(b) and all(
+        s["n"] == t["n"] and s["wrong"] == t["wrong"] and num(s["sse"], t["sse"])
+        and all(num(x, y) for x, y in zip(s["g"], t["g"]))
+        for s, t in zip(a, b)
+    )
+
+
+@pytest.mark.parametrize("link", ["hard", SIGMOID])
+def test_sql_passes_equal_column_passes(spark, link):
+    """The SQL passes return the same sums as the passes built from Columns.
+
+    The rows include a NaN age, a NaN feature, a row whose margin is exactly 0
+    and repeated rows, and are checked again without the NaN rows (which turn
+    every logistic sum into NaN); the models include a NaN weight and a cutoff
+    of 0.
+    """
+    from hardfit.plans.training import Model, pass_stats
+
+    nan = float("nan")
+    ages = AGES + [(1, 0, nan, 1, 0, 2, 1), (1, 1, 20, nan, 1, 1, 0), (0, 0, 0, 0, 0, 0, 0),
+                   AGES[0], AGES[0]]
+    finite = [r for r in ages if all(v == v for v in r)]
+    view = "sql_pass_check_ages"
+    starts = [[1.0] * 7, [0.5, -2.0, 0.25, nan, 1e-3, 3.0, -1.0], [0.0] * 7]
+    models = [Model(key=c, cutoff=c, weights=list(starts[c % 3])) for c in (0, 1, 18, 25, 45)]
+    for data in (ages, finite):
+        rows = spark.createDataFrame([([float(v) for v in r],) for r in data], "features array<double>")
+        table = training_table(rows, 7, label=None)
+        table.createOrReplaceTempView(view)
+        for subset in (models, models[:1]):
+            assert _same_stats(pass_stats(table, subset, 7, link, 2, None, view),
+                               pass_stats(table, subset, 7, link, 2, None, None))
+
+    lab = training_table(labelled(spark, SEPARABLE + XOR + SEPARABLE[:2]), 3)
+    lab.createOrReplaceTempView(view + "_labelled")
+    fits = [Model(key=k, weights=[0.1 * k, -0.2, 0.3]) for k in range(4)]
+    for subset in (fits, fits[:1]):
+        assert _same_stats(pass_stats(lab, subset, 3, link, None, None, view + "_labelled"),
+                           pass_stats(lab, subset, 3, link, None, None, None))
+    spark.catalog.dropTempView(view)
+    spark.catalog.dropTempView(view + "_labelled")
