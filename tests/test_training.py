@@ -95,11 +95,18 @@ def test_sweep_rows_equal_lone_fits(spark):
         assert [h["mse"] for h in alone.history] == [h["mse"] for h in together[c].history]
 
 
-def test_groups_equal_lone_fits(spark):
+@pytest.mark.parametrize("dense", [200_000, 0])
+def test_groups_equal_lone_fits(spark, monkeypatch, dense):
+    """Per-group fits equal lone fits with driver-held weights (read by position
+    from one literal array, or joined when the array would be too large) and
+    with weights held in a table."""
+    from hardfit.plans import training
+
+    monkeypatch.setattr(training, "DENSE_WEIGHTS", dense)
     a = labelled(spark, SEPARABLE, "a")
     b = labelled(spark, XOR, "b")
     both = a.unionByName(b)
-    for limit in (10, 0):
+    for limit in ((10, 0) if dense else (10,)):
         out = {r["g"]: r for r in fit_groups(both, "g", 3, FIT_RULES, driver_limit=limit).collect()}
         lone_a = fit(a, 3)
         lone_b = fit(b, 3)
