@@ -172,7 +172,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     groups = matrix.groupBy("token", "root", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
     meets = asked.join(groups, "token").filter(
-        (F.col("root_a") != F.col("root")) & (100 * F.col("n_a") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_a"))
+        (F.col("root_a") < F.col("root")) & (100 * F.col("n_a") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_a"))
     )
     meets = cut_lineage(meets.select("a", "root", "part").distinct())
 
@@ -183,8 +183,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     union = members.join(tokens_of, "node").groupBy("root", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
     asked = tokens_of.select(F.col("node").alias("a"), "tokens")
     reached = 100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.size("tokens")
-    opened = meets.join(union, ["root", "part"]).join(asked, "a").filter(reached).select("a", "root", "part")
-    pairs = opened.join(members, ["root", "part"]).select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+    opened = meets.join(asked, "a").join(union, ["root", "part"]).filter(reached).select("a", F.size("tokens").alias("n_a"), "root", "part")
+    pairs = opened.join(members.withColumnRenamed("n", "n_b"), ["root", "part"]).filter(_sizes_fit(percent))
+    pairs = cut_lineage(pairs.select("a", F.col("node").alias("b")))
     late = _check(pairs, tokens_of, percent)
 
     family = cut_lineage(components(links.union(late)))
