@@ -27,12 +27,12 @@ NUMBER = r"(?:[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infi
 # A field that is a number once trimmed.
 FIELD = f"{WS}*{NUMBER}{WS}*"
 
-NUMBER_RE = f"^{FIELD}$"
+NUMBER_RE = rf"^{FIELD}\z"
 
 
 def valid_prefix_pattern(d: int) -> str:
     """Regex that matches a line whose first ``d`` fields are all numbers."""
-    return "^" + f"{FIELD}," * (d - 1) + f"{FIELD}(?:,|$)"
+    return "^" + f"{FIELD}," * (d - 1) + rf"{FIELD}(?:,|\z)"
 
 
 def is_number(field: Column) -> Column:
@@ -67,8 +67,8 @@ def malformed_reason(line: Column, d: int) -> Column:
     too short when it has fewer than ``d`` fields once trailing empty fields
     (trailing commas) are dropped.
     """
-    blank = F.coalesce(line, F.lit("")).rlike(f"^{WS}*$")
-    kept = F.regexp_replace(line, ",+$", "")
+    blank = F.coalesce(line, F.lit("")).rlike(rf"^{WS}*\z")
+    kept = F.regexp_replace(line, r",+\z", "")
     n_fields = F.size(F.split(kept, ",", d + 1))
     return (
         F.when(blank, F.lit("blank"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hardfit.catalog import Tables
 from hardfit.functions.scoring import age_label, element_columns, hard_class, margin
-from hardfit.sources.lines import AGE_FIELDS, AGE_INDEX
+from hardfit.sources.lines import ingest_age_lines, keyed_sample, AGE_FIELDS, AGE_INDEX
 from hardfit.sources.models import load_models
 
 DEFAULT_WEIGHTS = [1.0] * AGE_FIELDS
@@ -157,15 +157,15 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(days)
 
 
-def sampled_error_estimate(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
+def sampled_error_estimate(raw: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
                            cutoff: int = DEFAULT_CUTOFF, fraction: float = 0.01,
-                           seed: int | None = None) -> DataFrame:
-    """Error estimated on a Bernoulli sample: each row kept with probability ``fraction``.
+                           seed: int = 0) -> DataFrame:
+    """Error estimated on a Bernoulli sample: each file position kept with probability ``fraction``.
 
-    ``sample`` is applied per partition before anything else, so only the
-    sampled rows are scored and only their counts are shuffled.
+    The raw lines are sampled before they are parsed and deduplicated, so
+    only sampled rows are shuffled.
     """
-    sampled = rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    sampled = ingest_age_lines(keyed_sample(raw, fraction, seed)).filter("finite")
     p, y = F.col("p"), F.col("y")
     totals = labelled(sampled, weights, cutoff).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(p != y, 1)).alias("wrong")
@@ -212,7 +212,7 @@ def error_by_day_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sampled_error_estimate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error of seven ones at cutoff 18 estimated from a 1% sample."""
-    return sampled_error_estimate(Tables(spark, tables_dir).finite_age_rows())
+    return sampled_error_estimate(Tables(spark, tables_dir).age_lines)
 
 
 MODELS_PER_PASS = 256

@@ -42,6 +42,7 @@ from hardfit.plans.sweep import (
 from hardfit.plans.training import FIT_RULES, SWEEP_RULES, Model, Rules, history_frame, training_table
 from hardfit.session import checkpoint_dir, fresh_folder
 from hardfit.sources.lines import (
+    keyed_sample,
     AGE_FIELDS,
     AGE_INDEX,
     LABELLED_FIELDS,
@@ -215,17 +216,6 @@ def sweep_winner_scores_job(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(out.scored)
 
 
-def keyed_sample(raw: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Bernoulli sample of file positions, decided by a hash of the position.
-
-    Every copy of a position gets the same decision, so the sample can be
-    taken before deduplication and only sampled rows are shuffled.
-    """
-    h = F.xxhash64(F.col("src"), F.col("byte_offset"), F.lit(seed))
-    u = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-    return raw.filter(u < F.lit(float(fraction)))
-
-
 def sampled_cutoff_sweep_job(spark: SparkSession, tables_dir: str, fraction: float = 0.1,
                              seed: int = 0) -> DataFrame:
     """The sweep on a hash sample of the age rows, for a quick winner."""

@@ -174,14 +174,6 @@ def single_pass_sql(view: str, d: int, link: str, label_index: int | None) -> st
     )
 
 
-SINGLE_TASK_WORK = 4_000_000
-"""Largest rows-times-models product a pass runs as one task without a shuffle.
-
-Below it the training table is read by a single task (no shuffle stage, so
-the fixed cost of a round is smallest); above it the pass is spread over all
-partitions of the table with partial sums per task.
-"""
-
 DENSE_WEIGHTS = 200_000
 """Most weights (groups times features) passed to a grouped pass as one literal array."""
 
@@ -342,17 +334,12 @@ def train(table: DataFrame, models: list[Model], d: int, rules: Rules,
             mdl.done = True
     active = [m for m in models if not m.done]
     spark = table.sparkSession
-    rows = table.count()
-    one_task = table.coalesce(1)
     view = f"hardfit_pass_{uuid.uuid4().hex}"
     table.createOrReplaceTempView(view)
-    one_task.createOrReplaceTempView(view + "_one")
     try:
         first = True
         while active:
-            small = rows * len(active) <= SINGLE_TASK_WORK
-            source, name = (one_task, view + "_one") if small else (table, view)
-            stats = pass_stats(source, active, d, rules.link, label_index, group, name)
+            stats = pass_stats(table, active, d, rules.link, label_index, group, view)
             if first and require_rows and all(s["n"] == 0 for s in stats):
                 raise ValueError("no valid rows to train on")
             _advance(active, stats, rules, first)
@@ -360,7 +347,6 @@ def train(table: DataFrame, models: list[Model], d: int, rules: Rules,
             active = [m for m in active if not m.done]
     finally:
         spark.catalog.dropTempView(view)
-        spark.catalog.dropTempView(view + "_one")
     return models
 
 

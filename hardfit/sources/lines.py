@@ -168,8 +168,8 @@ def strict_validate_sources(raw: DataFrame, files: DataFrame | None = None) -> D
 
     ``files`` has a ``src`` column; ``None`` means every file. The single
     output row holds files, n (distinct positions) and nonfinite. The check is
-    part of the result expression, so computing or writing the result fails
-    as a whole and nothing is written when a malformed line exists.
+    a filter on the row, so every use of the result fails, whichever columns
+    it reads, and nothing is written when a malformed line exists.
     """
     chosen = raw
     if files is not None:
@@ -193,14 +193,19 @@ def strict_validate_sources(raw: DataFrame, files: DataFrame | None = None) -> D
             F.lit(" malformed lines"),
         )
     )
-    return totals.select(
-        F.when(F.col("malformed") > 0, fail)
-        .otherwise(F.col("files"))
-        .cast("bigint")
-        .alias("files"),
-        F.col("n").cast("bigint"),
-        F.col("nonfinite").cast("bigint"),
-    )
+    passed = F.when(F.col("malformed") > 0, fail.cast("boolean")).otherwise(F.lit(True))
+    return totals.filter(passed).select(*[F.col(c).cast("bigint").alias(c) for c in ("files", "n", "nonfinite")])
+
+
+def keyed_sample(raw: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """Bernoulli sample of file positions, decided by a hash of the position.
+
+    Every copy of a position gets the same decision, so the sample can be
+    taken before deduplication and only sampled rows are shuffled.
+    """
+    h = F.xxhash64(F.col("src"), F.col("byte_offset"), F.lit(seed))
+    u = (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
+    return raw.filter(u < F.lit(float(fraction)))
 
 
 def union_inputs(raw: DataFrame, files: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@ through a sink that is exactly-once: Spark's file sink, or a ``foreachBatch``
 writer that overwrites one folder per batch id, so a retried batch replaces
 its own output instead of adding to it.
 
-Redeliveries of a file position carry the same ``landed_at`` as the first
-delivery, so deduplication keys include ``landed_at`` under a watermark: the
-state of old positions is dropped once the watermark passes them, and a copy
-arriving after that is older than the watermark and dropped as late.
+Files may arrive in any order, days after newer ones. So positions already
+seen are remembered for good, and no row is ever dropped as late. That state
+grows with the number of lines; long-running streams should keep it on disk
+(``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
 
 Keyed results that change over time (windows, per-run monitors, running
 sums) are written in update mode as versions per batch; the current result
@@ -30,9 +30,6 @@ from hardfit.session import checkpoint_dir, fresh_folder
 from hardfit.sources.lines import AGE_FIELDS, AGE_INDEX
 from hardfit.sources.round_log import known_error, report_value
 
-REDELIVERY_HORIZON = "1 day"
-"""How long after landing a redelivered copy can still arrive."""
-
 LATE_LIMIT_SECONDS = 24 * 3600
 """Lines that land more than this after they were written are left out of the windows."""
 
@@ -66,10 +63,8 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def distinct_positions(stream: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Drop redeliveries of a file position under a watermark on ``landed_at``."""
-    return stream.withWatermark("landed_at", REDELIVERY_HORIZON).dropDuplicates(
-        [*extra, "src", "byte_offset", "landed_at"]
-    )
+    """Drop redeliveries of a file position, however late they come."""
+    return stream.dropDuplicates([*extra, "src", "byte_offset"])
 
 
 def _versioned_writer(out: str):
@@ -186,9 +181,8 @@ def stream_error_windows(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> str:
     """Hourly error by write time, ignoring lines that land more than a day late.
 
-    Rows reach the stream in landing order and at most a day after they were
-    written, so a watermark one day behind the write times never drops an
-    accepted row; a window stops changing once the watermark passes its end.
+    A window is written again whenever rows for it arrive, so late files
+    correct earlier versions; the latest version of a window counts.
     """
     out = _folder(spark, "stream-error-windows", out_dir)
     stream = table_stream(spark, tables_dir, "age_lines")
@@ -196,12 +190,7 @@ def stream_error_windows(spark: SparkSession, tables_dir: str,
     timely = stream.filter(
         F.col("written_at").isNotNull() & (lag <= F.lit(LATE_LIMIT_SECONDS * 1_000_000))
     )
-    # One watermark on the write time serves both the deduplication (copies
-    # share written_at) and the windows: accepted rows land within a day of
-    # being written, and copies within a day of the first delivery.
-    once = timely.withWatermark("written_at", "48 hours").dropDuplicates(
-        ["src", "byte_offset", "written_at"]
-    )
+    once = distinct_positions(timely)
     scored = _scored_finite(once, weights, cutoff)
     windows = scored.groupBy(F.window("written_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("p") != F.col("y"), 1)).alias("wrong")
