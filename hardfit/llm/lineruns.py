@@ -67,10 +67,11 @@ def drop_repeated_lines(docs: DataFrame, length: int = LINES) -> DataFrame:
     come last. Rows equal in doc_id and text count as one document and get the same text.
     """
     docs = docs.drop("n_lines", "n_removed", "n_runs")
-    keyed = docs.withColumn("doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))).withColumn("body", F.xxhash64("text"))
-    copies = later_copies(keyed.select("doc", "body", "text"), length)
+    keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))).withColumn("_body", F.xxhash64("text"))
+    copies = later_copies(keyed.select(F.col("_doc").alias("doc"), F.col("_body").alias("body"), "text"), length)
     names = docs.columns
-    joined = keyed.join(copies, ["doc", "body"], "left").select(*names, "starts")
+    copies = copies.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("starts").alias("_starts"))
+    joined = keyed.join(copies, ["_doc", "_body"], "left").select(*names, "_starts")
     text = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

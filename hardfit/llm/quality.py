@@ -94,7 +94,10 @@ class FactorisationMachine:
         means, squares, step = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts], 0
         share_good = labels.mean() if len(labels) else 0.5
         self.bias[:] = np.log((share_good + 0.01) / (1.01 - share_good))
-        for _ in range(rounds if 0 < share_good < 1 else 0):
+        if not len(labels) or not 0 < share_good < 1:
+            self.words[:] = self.stats[:] = 0
+            return
+        for _ in range(rounds):
             order = rng.permutation(len(docs))
             for at in range(0, len(docs), batch):
                 rows = order[at:at + batch]
