@@ -1,13 +1,14 @@
 """Groups of near-equal documents by the Jaccard similarity of their word shingles, without loss.
 
 The join works on a token-group matrix. Similar sets are first put into groups, found by shared
-minimum hashes and checked. Each group keeps the union of its members' tokens. A set can only
-resemble a member of a group if the group's union holds enough of the set's tokens; only groups
-that reach this bound are opened and compared member by member.
-
-Two sets with a similarity of ``percent`` share one of their first few tokens, in any order
-fixed for all sets. So only those tokens look up groups in the matrix. The order puts tokens
-that are rare in the whole corpus first: passages that many documents share meet nobody.
+minimum hashes and checked. Each group keeps the union of its members' first tokens, in an order
+fixed for all sets. Two sets with a similarity of ``percent`` share a part of their first tokens
+that follows from their sizes. So a set can only resemble a member of a group if the group's union
+holds that many of the set's first tokens; only groups that reach this bound are opened and
+compared member by member.
+
+The order puts tokens that are rare in the whole corpus first: passages that many documents share
+meet nobody.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def first_tokens(texts: DataFrame, counts: np.ndarray, width: int, percent: int)
         for batch in batches:
             for _, sets in _token_sets(batch.column(0), width):
                 tokens, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-                for s in filter(len, sets):
+                for s in {s.tobytes(): s for s in sets if len(s)}.values():
                     keep = len(s) - -(-percent * len(s) // 100) + 1
                     rank = np.argsort(order[(s >> np.uint64(64 - CELL_BITS)).astype(np.int64)], kind="stable")
                     tokens.append(s[rank[:keep]])
@@ -134,6 +135,22 @@ def _sizes_fit(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
 
+def _may_reach(least: str, most: str, percent: int) -> Column:
+    """Whether a set ``a`` may be alike to one of ``least`` to ``most`` tokens, by their ``common`` first tokens.
+
+    Beyond its first tokens a set has fewer than ``percent`` hundredths of its size left, so the
+    first ones must hold the rest of the overlap that two sets of these sizes need. That rest is
+    smallest where the sizes differ most.
+    """
+    part, n = percent / 100, F.col("n_a")
+
+    def rest(other: Column) -> Column:
+        return part / (1 + part) * (n + other) - part * F.greatest(n, other)
+
+    low, high = F.greatest(F.col(least), n * part), F.least(F.col(most), n / part)
+    return (low <= high + 1e-6) & (F.col("common") > F.least(rest(low), rest(high)) - 1e-6)
+
+
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -162,31 +179,25 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     # The matrix: tokens that sets of two families have among their first ones.
     texts = docs.select("text")
-    tokens = first_tokens(texts, token_counts(texts, width), width, percent).repartition("token")
+    tokens = cut_lineage(first_tokens(texts, token_counts(texts, width), width, percent)).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("token")
     rows = tokens.join(shared, "token").distinct().join(family, "node", "left").join(sets.select("node", "n"), "node")
     family_sets = family.groupBy("root").agg(F.count("*").alias("members"))
     rows = rows.withColumn("root", F.coalesce("root", "node")).join(family_sets, "root", "left")
     part = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("members", F.lit(1)) / GROUP_SETS))
     matrix = cut_lineage(rows.select("token", "node", "n", "root", part.alias("part")))
-    groups = matrix.groupBy("token", "root", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    meets = asked.join(groups, "token").filter(
-        (F.col("root_a") < F.col("root")) & (100 * F.col("n_a") >= percent * F.col("least")) & (100 * F.col("most") >= percent * F.col("n_a"))
-    )
-    meets = cut_lineage(meets.select("a", "root", "part").distinct())
 
-    # The bound: a group's union must hold enough of the set's tokens. Then open the group.
+    # The bound: a group's union must hold enough of the set's first tokens. Then open the group.
+    unions = matrix.select("token", "root", "part").distinct()
+    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    common = asked.join(unions, "token").filter("root_a < root").groupBy("a", "n_a", "root", "part").agg(F.count("*").alias("common"))
     members = matrix.select("root", "part", "node", "n").distinct()
-    wanted = meets.select(F.col("a").alias("node")).union(members.join(meets.select("root", "part").distinct(), ["root", "part"], "left_semi").select("node"))
-    tokens_of = cut_lineage(_tokens_of(docs, wanted.distinct().join(sets, "node"), width))
-    union = members.join(tokens_of, "node").groupBy("root", "part").agg(F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("union"))
-    asked = tokens_of.select(F.col("node").alias("a"), "tokens")
-    reached = 100 * F.size(F.array_intersect("tokens", "union")) >= percent * F.size("tokens")
-    opened = meets.join(asked, "a").join(union, ["root", "part"]).filter(reached).select("a", F.size("tokens").alias("n_a"), "root", "part")
-    pairs = opened.join(members.withColumnRenamed("n", "n_b"), ["root", "part"]).filter(_sizes_fit(percent))
+    sizes = members.groupBy("root", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    opened = common.join(sizes, ["root", "part"]).filter(_may_reach("least", "most", percent))
+    pairs = opened.join(members.withColumnRenamed("n", "n_b"), ["root", "part"]).filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
     pairs = cut_lineage(pairs.select("a", F.col("node").alias("b")))
-    late = _check(pairs, tokens_of, percent)
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    late = _check(pairs, _tokens_of(docs, wanted.join(sets, "node"), width), percent)
 
     family = cut_lineage(components(links.union(late)))
     named = sets.join(family, "node", "left").withColumn("root", F.coalesce("root", "node"))
