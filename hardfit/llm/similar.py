@@ -30,8 +30,6 @@ MINIMA = 8
 """Minimum hashes that look for similar sets when groups are formed."""
 CELL_BITS = 16
 """Tokens are counted by this many bits of their hash; the counts only order tokens."""
-GROUP_SETS = 64
-"""Sets in a group, on average; a larger family of similar sets makes several groups."""
 
 
 def _token_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -62,8 +60,12 @@ def token_counts(texts: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
-def describe_sets(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, place, n (distinct tokens), node (a hash of the whole set; null if empty) and minimum hashes."""
+def describe_sets(docs: DataFrame, counts: np.ndarray, width: int) -> DataFrame:
+    """doc_id, place, n (distinct tokens), node (a hash of the whole set; null if empty), minimum hashes, usual.
+
+    ``usual`` tells how many sets hold a token of this one, on average. Of many variants of a text, the
+    one closest to all others has the highest.
+    """
     seeds = mix(np.arange(1, MINIMA + 1, dtype=np.uint64))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,13 +74,14 @@ def describe_sets(docs: DataFrame, width: int) -> DataFrame:
                 n = [len(s) for s in sets]
                 node = [int(_signed(mix(mix(s ^ seeds[0]).sum(keepdims=True) + np.uint64(len(s))))[0]) if len(s) else None for s in sets]
                 least = [_signed(np.array([(s * seed | np.uint64(0)).min() for seed in seeds | np.uint64(1)])) if len(s) else None for s in sets]
+                usual = [float(counts[(s >> np.uint64(64 - CELL_BITS)).astype(np.int64)].mean()) if len(s) else 0.0 for s in sets]
+                found = [pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(least, pa.list_(pa.int64())), pa.array(usual)]
                 yield pa.record_batch(
-                    [*(batch.column(i).slice(row, len(sets)) for i in (0, 2)), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(least, pa.list_(pa.int64()))],
-                    ["doc_id", "place", "n", "node", "minima"],
+                    [*(batch.column(i).slice(row, len(sets)) for i in (0, 2)), *found], ["doc_id", "place", "n", "node", "minima", "usual"]
                 )
 
     docs = docs.select("doc_id", "text", _place().alias("place"))
-    return docs.mapInArrow(describe, "doc_id long, place long, n long, node long, minima array<long>")
+    return docs.mapInArrow(describe, "doc_id long, place long, n long, node long, minima array<long>, usual double")
 
 
 def first_tokens(texts: DataFrame, counts: np.ndarray, width: int, percent: int) -> DataFrame:
@@ -161,14 +164,16 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     name a component unless all its ids are null; repeated rows are all returned.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = cut_lineage(describe_sets(docs, width))
+    texts = docs.select("text")
+    counts = token_counts(texts, width)
+    described = cut_lineage(describe_sets(docs, counts, width))
     sets = cut_lineage(described.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc"), F.min("place").alias("place"), F.first("n").alias("n"), F.first("minima").alias("minima")
+        F.min("doc_id").alias("doc"), F.min("place").alias("place"), F.first("n").alias("n"), F.first("minima").alias("minima"), F.first("usual").alias("usual")
     ))
 
-    # Groups: sets that share a minimum hash are compared with the first of them.
-    minima = sets.select("node", "n", F.posexplode("minima").alias("k", "least"))
-    firsts = minima.groupBy("k", "least").agg(F.min(F.struct("n", "node")).alias("first"), F.count("*").alias("m")).filter("m > 1")
+    # Groups: sets that share a minimum hash are compared with the most usual of them.
+    minima = sets.select("node", "n", "usual", F.posexplode("minima").alias("k", "least"))
+    firsts = minima.groupBy("k", "least").agg(F.max(F.struct("usual", "node", "n")).alias("first"), F.count("*").alias("m")).filter("m > 1")
     stars = minima.join(firsts, ["k", "least"]).select(
         F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("n").alias("n_a"), F.col("first.n").alias("n_b")
     ).filter("a != b").groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.count("*").alias("shared"))
@@ -178,23 +183,19 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     family = cut_lineage(components(links))
 
     # The matrix: tokens that sets of two families have among their first ones.
-    texts = docs.select("text")
-    tokens = cut_lineage(first_tokens(texts, token_counts(texts, width), width, percent)).repartition("token")
+    tokens = cut_lineage(first_tokens(texts, counts, width, percent)).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("token")
     rows = tokens.join(shared, "token").distinct().join(family, "node", "left").join(sets.select("node", "n"), "node")
-    family_sets = family.groupBy("root").agg(F.count("*").alias("members"))
-    rows = rows.withColumn("root", F.coalesce("root", "node")).join(family_sets, "root", "left")
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.coalesce("members", F.lit(1)) / GROUP_SETS))
-    matrix = cut_lineage(rows.select("token", "node", "n", "root", part.alias("part")))
+    matrix = cut_lineage(rows.select("token", "node", "n", F.coalesce("root", "node").alias("root")))
 
     # The bound: a group's union must hold enough of the set's first tokens. Then open the group.
-    unions = matrix.select("token", "root", "part").distinct()
+    unions = matrix.select("token", "root").distinct()
     asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    common = asked.join(unions, "token").filter("root_a < root").groupBy("a", "n_a", "root", "part").agg(F.count("*").alias("common"))
-    members = matrix.select("root", "part", "node", "n").distinct()
-    sizes = members.groupBy("root", "part").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = common.join(sizes, ["root", "part"]).filter(_may_reach("least", "most", percent))
-    pairs = opened.join(members.withColumnRenamed("n", "n_b"), ["root", "part"]).filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
+    common = asked.join(unions, "token").filter("root_a < root").groupBy("a", "n_a", "root").agg(F.count("*").alias("common"))
+    members = matrix.select("root", "node", "n").distinct()
+    sizes = members.groupBy("root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    opened = common.join(sizes, "root").filter(_may_reach("least", "most", percent))
+    pairs = opened.join(members.withColumnRenamed("n", "n_b"), "root").filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
     pairs = cut_lineage(pairs.select("a", F.col("node").alias("b")))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     late = _check(pairs, _tokens_of(docs, wanted.join(sets, "node"), width), percent)
