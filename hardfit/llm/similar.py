@@ -1,11 +1,12 @@
 """Groups of near-equal documents by the Jaccard similarity of their word shingles, without loss.
 
-The join works on a token-group matrix. Similar sets are first put into groups, found by shared
-minimum hashes and checked. Each group keeps the union of its members' first tokens, in an order
-fixed for all sets. Two sets with a similarity of ``percent`` share a part of their first tokens
-that follows from their sizes. So a set can only resemble a member of a group if the group's union
-holds that many of the set's first tokens; only groups that reach this bound are opened and
-compared member by member.
+The join works on a token-group matrix. Each set joins the group of the most usual set that shares
+minimum hashes with it. Within a group, sets are told apart by what they add to that center and
+what they lack of it. Each group keeps the union of its members' first tokens, in an order fixed for
+all sets. Two sets with a similarity of ``percent`` share a part of their first tokens that follows
+from their sizes. So a set can only resemble a member of another group if the group's union holds
+that many of the set's first tokens; only groups that reach this bound are opened and compared
+member by member.
 
 The order puts tokens that are rare in the whole corpus first: passages that many documents share
 meet nobody.
@@ -134,6 +135,66 @@ def _check(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").filter(_alike("left", "right", percent)).select("a", "b")
 
 
+def group_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """node, center, changes, n_changes, excess and near of every set that has or is the center of a group.
+
+    ``changes`` are the tokens that only one of set and center has, the set's own first. ``excess``
+    weighs their number against the size of the set: two sets of a group are alike if their
+    excesses add up to ``2 * (100 + percent)`` for each change they share, or less. ``near`` tells
+    whether the set is alike to the center.
+    """
+    minima = sets.select("node", "usual", F.posexplode("minima").alias("k", "least"))
+    firsts = minima.groupBy("k", "least").agg(F.max(F.struct("usual", "node")).alias("first"), F.count("*").alias("m")).filter("m > 1")
+    shared = minima.join(firsts, ["k", "least"]).filter("node != first.node").groupBy("node", "first").agg(F.count("*").alias("shared"))
+    stars = shared.filter(F.col("shared") >= MINIMA // 2).groupBy("node").agg(F.max("first").alias("first"))
+    stars = cut_lineage(stars.select("node", F.col("first.node").alias("center")))
+    named = stars.select("node").union(stars.select("center")).distinct().join(sets, "node")
+    tokens = cut_lineage(_tokens_of(docs, named, width))
+
+    centers = tokens.select(F.col("node").alias("center"), F.col("tokens").alias("model"))
+    lacking = F.transform(F.array_except("model", "tokens"), lambda t: F.struct(F.xxhash64(t, "node").alias("order"), t.alias("token")))
+    found = stars.join(tokens, "node").join(centers, "center").select(
+        "node", "center", F.size("tokens").alias("n"), F.size("model").alias("n_model"),
+        F.concat(F.array_except("tokens", "model"), F.array_sort(lacking)["token"]).alias("changes"),
+    )
+    members = cut_lineage(found.filter(2 * F.size("changes") <= F.col("n") + F.col("n_model")))
+    own = members.select(F.col("center").alias("node"), F.col("n_model").alias("n")).distinct().join(members.select("node"), "node", "left_anti")
+    alone = own.select("node", F.col("node").alias("center"), "n", F.col("n").alias("n_model"), F.array().cast("array<long>").alias("changes"))
+    more, less = 100 + percent, 100 - percent
+    n_changes = F.size("changes")
+    return members.union(alone).select(
+        "node", "center", "changes", n_changes.alias("n_changes"), (more * n_changes - less * F.col("n")).cast("long").alias("excess"),
+        (more * n_changes <= less * (F.col("n") + F.col("n_model"))).alias("near"),
+    )
+
+
+def links_within(groups: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all sets of a group that similar pairs within it connect.
+
+    The set with the least excess, the hub, is alike to every set whose excess it makes up for. All
+    pairs without a shared change that are alike are connected through it. What remains are pairs
+    with a set beyond the hub's reach; they share a number of changes that follows from their
+    excesses. So of the other set all changes but that many, less one, are looked up: mostly its
+    own tokens, which few sets have.
+    """
+    hubs = groups.groupBy("center").agg(F.min(F.struct("excess", "node")).alias("hub"))
+    groups = cut_lineage(groups.join(hubs, "center"))
+    reached = F.col("excess") + F.col("hub.excess") <= 0
+    direct = groups.filter("near").select(F.col("node").alias("a"), F.col("center").alias("b"))
+    to_hub = groups.filter(reached).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+
+    worth = 2 * (100 + percent)
+    least = F.ceil((F.greatest("excess", 1 - F.col("hub.excess")) + F.col("excess")) / worth)
+    looked_up = F.greatest(F.col("n_changes") - least + 1, F.lit(0)).cast("int")
+    far = groups.filter(~reached).select("center", F.col("node").alias("a"), F.col("excess").alias("excess_a"), F.explode("changes").alias("token"))
+    others = groups.select("center", F.col("node").alias("b"), "excess", F.explode(F.slice("changes", F.lit(1), looked_up)).alias("token"))
+    pairs = cut_lineage(far.join(others, ["center", "token"]).filter("a != b and excess_a >= excess").select("a", "b").distinct())
+    left = groups.select(F.col("node").alias("a"), F.col("changes").alias("left"), F.col("excess").alias("excess_a"))
+    right = groups.select(F.col("node").alias("b"), F.col("changes").alias("right"), F.col("excess").alias("excess_b"))
+    alike = F.col("excess_a") + F.col("excess_b") <= worth * F.size(F.array_intersect("left", "right"))
+    return direct.union(to_hub).union(pairs.join(left, "a").join(right, "b").filter(alike).select("a", "b")).filter("a != b")
+
+
 def _sizes_fit(percent: int) -> Column:
     return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
 
@@ -171,31 +232,27 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         F.min("doc_id").alias("doc"), F.min("place").alias("place"), F.first("n").alias("n"), F.first("minima").alias("minima"), F.first("usual").alias("usual")
     ))
 
-    # Groups: sets that share a minimum hash are compared with the most usual of them.
-    minima = sets.select("node", "n", "usual", F.posexplode("minima").alias("k", "least"))
-    firsts = minima.groupBy("k", "least").agg(F.max(F.struct("usual", "node", "n")).alias("first"), F.count("*").alias("m")).filter("m > 1")
-    stars = minima.join(firsts, ["k", "least"]).select(
-        F.col("node").alias("a"), F.col("first.node").alias("b"), F.col("n").alias("n_a"), F.col("first.n").alias("n_b")
-    ).filter("a != b").groupBy("a", "b").agg(F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"), F.count("*").alias("shared"))
-    stars = cut_lineage(stars.filter(_sizes_fit(percent) & (F.col("shared") >= MINIMA // 2)).select("a", "b"))
-    named = stars.select(F.col("a").alias("node")).union(stars.select("b")).distinct().join(sets, "node")
-    links = cut_lineage(_check(stars, _tokens_of(docs, named, width), percent))
+    groups = cut_lineage(group_sets(sets, docs, width, percent))
+    links = cut_lineage(links_within(groups, percent))
     family = cut_lineage(components(links))
 
-    # The matrix: tokens that sets of two families have among their first ones.
+    # The matrix: tokens that sets of two groups have among their first ones.
     tokens = cut_lineage(first_tokens(texts, counts, width, percent)).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("token")
-    rows = tokens.join(shared, "token").distinct().join(family, "node", "left").join(sets.select("node", "n"), "node")
-    matrix = cut_lineage(rows.select("token", "node", "n", F.coalesce("root", "node").alias("root")))
+    places = sets.select("node", "n").join(groups.select("node", "center"), "node", "left").join(family, "node", "left").select(
+        "node", "n", F.coalesce("center", "node").alias("group"), F.coalesce("root", "node").alias("root")
+    )
+    matrix = cut_lineage(tokens.join(shared, "token").distinct().join(places, "node"))
 
     # The bound: a group's union must hold enough of the set's first tokens. Then open the group.
-    unions = matrix.select("token", "root").distinct()
-    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    common = asked.join(unions, "token").filter("root_a < root").groupBy("a", "n_a", "root").agg(F.count("*").alias("common"))
-    members = matrix.select("root", "node", "n").distinct()
-    sizes = members.groupBy("root").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    opened = common.join(sizes, "root").filter(_may_reach("least", "most", percent))
-    pairs = opened.join(members.withColumnRenamed("n", "n_b"), "root").filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
+    unions = matrix.select("token", "group").distinct()
+    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("root").alias("root_a"))
+    common = asked.join(unions, "token").filter("group_a < group").groupBy("a", "n_a", "root_a", "group").agg(F.count("*").alias("common"))
+    members = matrix.select("group", "node", "n", "root").distinct()
+    sizes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    opened = common.join(sizes, "group").filter(_may_reach("least", "most", percent))
+    pairs = opened.join(members.withColumnRenamed("n", "n_b"), "group").filter("root_a != root")
+    pairs = pairs.filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
     pairs = cut_lineage(pairs.select("a", F.col("node").alias("b")))
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     late = _check(pairs, _tokens_of(docs, wanted.join(sets, "node"), width), percent)

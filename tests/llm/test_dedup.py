@@ -33,7 +33,25 @@ def texts():
     return rows + rows[-3:] + [(500, " ".join(w for b in base for w in b) * 20)]
 
 
-def test_similar_documents_equal_all_pairs(spark, texts):
+@pytest.fixture(scope="module")
+def variants():
+    """Many variants of one text, about as different from it as documents that link may be."""
+    rng = random.Random(6)
+    base = [f"v{rng.randrange(300)}" for _ in range(150)]
+    rows = []
+    for i in range(400):
+        text = list(base)
+        for _ in range(rng.choice([1, 2, 3, 3, 3, 4, 5])):
+            at = rng.randrange(len(text))
+            text[at:at + rng.randrange(2)] = [f"v{rng.randrange(300)}"] * rng.randrange(2)
+        rows.append((i, " ".join(text)))
+    return rows
+
+
+@pytest.mark.parametrize("given", ["texts", "variants"])
+def test_similar_documents_equal_all_pairs(spark, given, request):
+    texts = request.getfixturevalue(given)
+
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
