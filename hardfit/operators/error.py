@@ -215,48 +215,33 @@ def sampled_error_estimate_job(spark: SparkSession, tables_dir: str) -> DataFram
     return sampled_error_estimate(Tables(spark, tables_dir).age_lines)
 
 
-MODELS_PER_PASS = 256
-"""Models evaluated together in one pass over the rows."""
+ROW_PARTS = 256
+"""Parts that the distinct feature vectors are dealt into; every model meets each part in a task of its own."""
 
 
-def evaluate_many(rows: DataFrame, models: list[tuple[int, Sequence[float], int]]) -> DataFrame:
-    """n, wrong and mse of many ``(key, weights, cutoff)`` models over the same rows.
+def evaluate_many(rows: DataFrame, models: DataFrame) -> DataFrame:
+    """``models`` (weights, cutoff and any other columns) with n, wrong and mse over the same rows.
 
-    The rows are first merged into distinct feature vectors with counts (one
-    aggregation, exact for these counts), so every model is evaluated against
-    the distinct vectors rather than every row. Each pass then expands the
-    vectors against a literal list of up to :data:`MODELS_PER_PASS` models
-    inside its task and sums per model.
+    The rows are first merged into distinct feature vectors with counts, which is exact for these
+    sums, and models with equal weights and cutoff are evaluated once. Without rows every model
+    has n = 0 and a null mse.
     """
     from hardfit.plans.training import training_table
 
-    rows = training_table(rows, AGE_FIELDS, label=None)
-    xs = element_columns("features", AGE_FIELDS)
-    age = F.col("features").getItem(AGE_INDEX)
-    parts = []
-    for i in range(0, max(len(models), 1), MODELS_PER_PASS):
-        chunk = models[i:i + MODELS_PER_PASS]
-        lits = F.array(*[
-            F.struct(F.lit(k).cast("bigint").alias("key"), F.lit(float(c)).alias("c"),
-                     F.array(*[F.lit(float(w)) for w in ws]).alias("w"))
-            for k, ws, c in chunk
-        ]) if chunk else F.array().cast("array<struct<key:bigint,c:double,w:array<double>>>")
-        expanded = rows.select("features", "cnt", F.explode(lits).alias("m"))
-        p = hard_class(margin(xs, F.col("m.w")))
-        y = age_label(age, F.col("m.c"))
-        parts.append(expanded.groupBy(F.col("m.key").alias("key")).agg(
-            F.sum("cnt").alias("n"),
-            F.sum(F.when(p != y, F.col("cnt")).otherwise(F.lit(0))).alias("wrong"),
-        ))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        "key",
-        F.col("n").cast("bigint"),
-        F.col("wrong").cast("bigint"),
-        F.try_divide(F.col("wrong"), F.col("n")).cast("double").alias("mse"),
+    vectors = training_table(rows, AGE_FIELDS, label=None).withColumn("part", F.pmod(F.xxhash64("features"), F.lit(ROW_PARTS)))
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ROW_PARTS - 1).cast("bigint")))
+    distinct = models.select("weights", "cutoff").distinct().withColumn("part", parts)
+    p = hard_class(margin(element_columns("features", AGE_FIELDS), F.col("weights")))
+    y = age_label(F.col("features").getItem(AGE_INDEX), F.col("cutoff"))
+    counts = vectors.join(distinct, "part").groupBy("weights", "cutoff").agg(
+        F.sum("cnt").alias("n"),
+        F.sum(F.when(p != y, F.col("cnt")).otherwise(F.lit(0))).alias("wrong"),
     )
+    return models.join(counts, ["weights", "cutoff"], "left").withColumns({
+        "n": F.coalesce("n", F.lit(0)).cast("bigint"),
+        "wrong": F.coalesce("wrong", F.lit(0)).cast("bigint"),
+        "mse": F.try_divide(F.col("wrong"), F.col("n")).cast("double"),
+    })
 
 
 def evaluate_models_job(spark: SparkSession, tables_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
@@ -264,13 +249,8 @@ def evaluate_models_job(spark: SparkSession, tables_dir: str, cutoff: int = DEFA
     from hardfit.sources.models import usable_models
 
     t = Tables(spark, tables_dir)
-    models = usable_models(t.model_store, AGE_FIELDS)
-    listed = [(r["model_id"], list(r["weights"]), cutoff) for r in models.collect()]
-    errors = evaluate_many(t.finite_age_rows(), listed)
-    paths = models.select(F.col("model_id").alias("key"), "path")
-    return errors.join(F.broadcast(paths), "key").select(
-        F.col("key").alias("model_id"), "path", "n", "wrong", "mse"
-    )
+    models = usable_models(t.model_store, AGE_FIELDS).select("model_id", "path", "weights", F.lit(cutoff).alias("cutoff"))
+    return evaluate_many(t.finite_age_rows(), models).select("model_id", "path", "n", "wrong", "mse")
 
 
 def evaluate_run_best_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,10 +261,7 @@ def evaluate_run_best_models_job(spark: SparkSession, tables_dir: str) -> DataFr
     best = run_best_models(t.round_log).filter(
         F.col("weights").isNotNull() & (F.size("weights") == AGE_FIELDS)
     )
-    listed = [(r["run_id"], list(r["weights"]), r["cutoff"])
-              for r in best.select("run_id", "cutoff", "weights").collect()]
-    errors = evaluate_many(t.finite_age_rows(), listed)
-    logged = best.select(F.col("run_id").alias("key"), "cutoff", F.col("mse").alias("logged_mse"))
-    return errors.join(F.broadcast(logged), "key").select(
-        F.col("key").alias("run_id"), F.col("cutoff").cast("int"), "logged_mse", "n", "wrong", "mse"
+    models = best.select("run_id", "cutoff", F.col("mse").alias("logged_mse"), "weights")
+    return evaluate_many(t.finite_age_rows(), models).select(
+        "run_id", F.col("cutoff").cast("int"), "logged_mse", "n", "wrong", "mse"
     )

@@ -22,7 +22,7 @@ from hardfit.functions.scoring import (
     probability,
     wide_margin,
 )
-from hardfit.operators.error import DEFAULT_CUTOFF, DEFAULT_WEIGHTS
+from hardfit.operators.error import DEFAULT_CUTOFF, DEFAULT_WEIGHTS, resolve_weights
 from hardfit.sources.lines import AGE_FIELDS, AGE_INDEX
 from hardfit.sources.models import usable_models
 from hardfit.sources.wide import WIDE_DIM, scorable_wide_rows
@@ -131,29 +131,34 @@ def score_wide_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
 # Jobs over a table folder -------------------------------------------------
 
 
-def score_margin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Margin of seven ones for every valid age row."""
-    return score_margin(Tables(spark, tables_dir).age_rows)
+def score_margin_job(spark: SparkSession, tables_dir: str, weights: Sequence[float] | int | None = None) -> DataFrame:
+    """Margin for every valid age row, by given weights, a stored model_id, or seven ones."""
+    t = Tables(spark, tables_dir)
+    return score_margin(t.age_rows, resolve_weights(t, weights))
 
 
-def score_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Margin and probability of seven ones for every valid age row."""
-    return score_probability(Tables(spark, tables_dir).age_rows)
+def score_probability_job(spark: SparkSession, tables_dir: str, weights: Sequence[float] | int | None = None) -> DataFrame:
+    """Margin and probability for every valid age row, by given weights, a stored model_id, or seven ones."""
+    t = Tables(spark, tables_dir)
+    return score_probability(t.age_rows, resolve_weights(t, weights))
 
 
-def predict_class_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard class of seven ones for every valid age row."""
-    return predict_class(Tables(spark, tables_dir).age_rows)
+def predict_class_job(spark: SparkSession, tables_dir: str, weights: Sequence[float] | int | None = None) -> DataFrame:
+    """Hard class for every valid age row, by given weights, a stored model_id, or seven ones."""
+    t = Tables(spark, tables_dir)
+    return predict_class(t.age_rows, resolve_weights(t, weights))
 
 
-def derive_age_label_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Age label at cutoff 18 for every valid age row."""
-    return derive_age_label(Tables(spark, tables_dir).age_rows)
+def derive_age_label_job(spark: SparkSession, tables_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Age label at a cutoff for every valid age row."""
+    return derive_age_label(Tables(spark, tables_dir).age_rows, cutoff)
 
 
-def residuals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Residuals of seven ones at cutoff 18 for every valid age row."""
-    return residuals(Tables(spark, tables_dir).age_rows)
+def residuals_job(spark: SparkSession, tables_dir: str, weights: Sequence[float] | int | None = None,
+                  cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Residuals for every valid age row, by given weights, a stored model_id, or seven ones."""
+    t = Tables(spark, tables_dir)
+    return residuals(t.age_rows, resolve_weights(t, weights), cutoff)
 
 
 def score_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hardfit.functions.scoring import hard_class, probability
 from hardfit.plans.training import FIT_RULES, HARD, Model, Rules, train
-from hardfit.session import broadcast_if_small, cut_lineage
+from hardfit.session import cut_lineage
 
 
 DRIVER_MODELS = 20_000
@@ -46,7 +46,7 @@ def _margin(d: int) -> Column:
 
 
 def _round_sums(table: DataFrame, models: DataFrame, group: str, d: int, link: str) -> DataFrame:
-    joined = table.join(broadcast_if_small(models), group)
+    joined = table.join(models, group)
     m = _margin(d)
     p = hard_class(m).cast("double") if link == HARD else probability(m)
     r = p - F.col("y")

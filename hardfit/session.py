@@ -1,4 +1,4 @@
-"""Session helpers: checkpoint folder, size-checked broadcasts, fresh output folders."""
+"""Session helpers: checkpoint folder, fresh output folders."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-BROADCAST_ROWS = 1_000_000
-"""Largest row count a helper broadcasts; beyond it Spark plans a shuffle join."""
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -49,13 +45,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def fresh_folder(base: str, name: str) -> str:
     """A new, unused folder path under ``base`` for one run's outputs."""
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` when it has at most ``limit`` rows.
-
-    The size is checked with a bounded count (at most ``limit + 1`` rows are
-    read), so a side that grows with the data falls back to a shuffle join.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

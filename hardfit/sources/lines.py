@@ -24,7 +24,6 @@ from hardfit.functions.numbers import (
     valid_line,
 )
 from hardfit.functions.scoring import element_columns
-from hardfit.session import broadcast_if_small
 
 AGE_FIELDS = 7
 """Fields of an age line: ``x0,x1,age,x3,x4,x5,x6``; field 2 is the age."""
@@ -173,7 +172,7 @@ def strict_validate_sources(raw: DataFrame, files: DataFrame | None = None) -> D
     """
     chosen = raw
     if files is not None:
-        chosen = raw.join(broadcast_if_small(files.select("src").distinct()), "src", "left_semi")
+        chosen = raw.join(files.select("src").distinct(), "src", "left_semi")
     checked = chosen.select(
         "src",
         "byte_offset",
@@ -215,7 +214,7 @@ def union_inputs(raw: DataFrame, files: DataFrame) -> DataFrame:
     appears twice. Nothing is deduplicated or parsed. The entry list is small
     next to the data, so it is broadcast when its size allows.
     """
-    entries = broadcast_if_small(files.select("src"))
+    entries = files.select("src")
     return (
         raw.select("src", "byte_offset", "line")
         .join(entries, "src", "inner")

@@ -256,7 +256,7 @@ def run_summary(log: DataFrame, store: DataFrame) -> DataFrame:
     paths = store.select(F.col("model_id").alias("start_model_id"), F.col("path").alias("start_path"))
     return (
         per_run.withColumn("start_model_id", F.col("start.start_model_id"))
-        .join(F.broadcast(paths), "start_model_id", "left")
+        .join(paths, "start_model_id", "left")
         .select(
             "run_id",
             "kind",

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from hardfit.functions.scoring import age_label, hard_class, probability
+from hardfit.operators.error import evaluate_many
+from hardfit.operators.score import score_margin_job
 from hardfit.sources.models import current_models, load_models
 
 
@@ -50,3 +53,28 @@ def test_weight_files(spark):
     cur = {r["path"]: r for r in current_models(store).collect()}
     assert cur["p"]["model_id"] == 2 and cur["p"]["versions"] == 2
     assert cur["s"]["model_id"] == 6 and cur["s"]["dim"] == 2
+
+
+def test_many_models_over_few_and_no_rows(spark):
+    rows = spark.createDataFrame(
+        [([1.0, 0.0, age, 0.0, 0.0, 0.0, 0.0],) for age in (10.0, 20.0, 20.0, float("nan"))], "features array<double>"
+    )
+    below, nan = [-19.0, 0.0, 1.0, 0.0, 0.0, 0.0, 0.0], [float("nan")] * 7
+    models = spark.createDataFrame(
+        [(1, below, 18), (2, below, 18), (3, below, 21), (4, nan, 18)], "model_id long, weights array<double>, cutoff int"
+    )
+    got = evaluate_many(rows, models).select("model_id", "n", "wrong", "mse")
+    assert sorted(map(tuple, got.collect())) == [(1, 4, 0, 0.0), (2, 4, 0, 0.0), (3, 4, 2, 0.5), (4, 4, 2, 0.5)]
+    none = evaluate_many(rows.limit(0), models).select("model_id", "n", "wrong", "mse")
+    assert sorted(map(tuple, none.collect())) == [(k, 0, 0, None) for k in (1, 2, 3, 4)]
+
+
+def test_scores_by_stored_model(spark, sf001):
+    store = load_models(spark.read.parquet(f"{sf001}/model_store.parquet"))
+    seven = store.filter("valid and dim = 7").orderBy("model_id").first()
+    by_id = score_margin_job(spark, sf001, seven["model_id"])
+    by_weights = score_margin_job(spark, sf001, list(seven["weights"]))
+    assert by_id.exceptAll(by_weights).isEmpty() and not by_id.isEmpty()
+    other = store.filter("not valid or dim != 7").first()["model_id"]
+    with pytest.raises(ValueError):
+        score_margin_job(spark, sf001, other)
