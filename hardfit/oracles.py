@@ -40,6 +40,7 @@ ORACLES: dict[str, str] = {
     "best_cutoff_per_run": store_sql.BEST_CUTOFF_PER_RUN_SQL,
     "resume_points": store_sql.RESUME_POINTS_SQL,
     "run_summary": store_sql.RUN_SUMMARY_SQL,
+    "sweep_cutoff_timings": store_sql.CUTOFF_TIMINGS_SQL,
     "run_best_models": store_sql.RUN_BEST_MODELS_SQL,
     "validate_wide_rows": store_sql.VALIDATE_WIDE_ROWS_SQL,
     "age_cutoff_sweep": training_sql.AGE_CUTOFF_SWEEP_SQL,

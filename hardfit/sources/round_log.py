@@ -285,3 +285,32 @@ def last_rounds(log: DataFrame) -> DataFrame:
         rounds.round_no == top.round_no,
     ]
     return rounds.join(top, on).select(rounds["*"])
+
+
+def cutoff_timings(log: DataFrame) -> DataFrame:
+    """Rounds, attempts, data passes and time per cutoff of every logged sweep.
+
+    Rows of a round that agree in report and weights are one attempt; others mean that the round
+    was run again. An attempt reads all rows twice: for the gradient and for the error.
+    ``run_passes`` adds up the passes of a run by rising cutoff.
+    """
+    attempt = F.struct("round_no", "report", "weights_text")
+    timed = log.filter("cutoff is not null").groupBy("run_id", "cutoff").agg(
+        F.count_distinct("round_no").alias("rounds"),
+        F.count_distinct(attempt).alias("attempts"),
+        F.min("logged_at").alias("first_logged"),
+        F.max("logged_at").alias("last_logged"),
+    )
+    so_far = Window.partitionBy("run_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, 0)
+    passes = 2 * F.col("attempts")
+    return timed.select(
+        "run_id",
+        "cutoff",
+        "rounds",
+        "attempts",
+        passes.alias("passes"),
+        F.sum(passes).over(so_far).alias("run_passes"),
+        "first_logged",
+        "last_logged",
+        ((F.unix_micros("last_logged") - F.unix_micros("first_logged")) / 1e6).alias("seconds"),
+    )

@@ -199,3 +199,19 @@ SELECT path, arg_max(weights_text, (saved_at, rank)) AS weights_text, max(saved_
        count(*)::BIGINT AS versions
 FROM merged GROUP BY path
 """
+
+CUTOFF_TIMINGS_SQL = """
+WITH attempts AS (
+  SELECT run_id, cutoff, round_no, report, weights_text, min(logged_at) AS a, max(logged_at) AS b
+  FROM round_log WHERE cutoff IS NOT NULL GROUP BY ALL
+),
+timed AS (
+  SELECT run_id, cutoff, count(DISTINCT round_no) AS rounds, count(*) AS attempts,
+         min(a) AS first_logged, max(b) AS last_logged
+  FROM attempts GROUP BY run_id, cutoff
+)
+SELECT run_id, cutoff, rounds, attempts, 2 * attempts AS passes,
+       (2 * sum(attempts) OVER (PARTITION BY run_id ORDER BY cutoff))::BIGINT AS run_passes,
+       first_logged, last_logged, (epoch_us(last_logged) - epoch_us(first_logged)) / 1e6 AS seconds
+FROM timed
+"""

@@ -46,6 +46,7 @@ QUERIES = {
     "best_cutoff_per_run": source_jobs.best_cutoff_per_run_job,
     "resume_points": source_jobs.resume_points_job,
     "run_summary": source_jobs.run_summary_job,
+    "sweep_cutoff_timings": source_jobs.cutoff_timings_job,
     "run_best_models": source_jobs.run_best_models_job,
     "validate_wide_rows": source_jobs.validate_wide_rows_job,
     "age_cutoff_sweep": jobs.age_cutoff_sweep_job,
