@@ -2,7 +2,7 @@
 
 Scoring is a per-row projection with no shuffle. Scoring against many models
 (every current model in the store) emits one output row per row and model:
-the models are a small, size-checked list that travels inside the plan as a
+the models are a small list that travels inside the plan as a
 literal array, and each row is expanded against it inside its own task.
 """
 
