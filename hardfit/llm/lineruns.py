@@ -1,10 +1,13 @@
 """Remove repeated runs of lines from all documents but the first that has them.
 
-The suffixes of all documents, as sequences of line ids, are named by prefix doubling: two runs
-of 2n lines are equal if their halves are, so the name of a run is made from the names of two
-shorter ones. Suffixes with equal names share a prefix of that many lines; they are an interval
-of the suffix array whose longest common prefix reaches the length. Every run but the first of
-an interval is a later copy. Overlapping copies add up to the maximal repeated run.
+A repeated run counts if it holds enough text, however many lines that takes. Every such run is
+made up of smallest ones: those that would hold too little without their first or without their
+last line. At most two smallest runs begin or end at a line, so their number grows with the
+corpus only, and the later copies among them add up to the maximal repeated runs.
+
+Runs are named by prefix doubling: two runs of 2n lines are equal if their halves are, and a run
+of any length is covered by two runs whose length is a power of two. Suffixes that begin with
+runs of one name are an interval of the suffix array whose longest common prefix reaches that run.
 """
 
 from __future__ import annotations
@@ -19,47 +22,71 @@ from pyspark.sql import functions as F
 from hardfit.llm.text import mix
 from hardfit.session import cut_lineage
 
-LINES = 3
-"""Lines in a row that must repeat: fewer are often headings or set phrases."""
+TEXT = 6
+"""What a repeated run must hold: words, and one more for each line that has any. A line of five
+words is enough, or three lines of one; shorter ones are often headings or set phrases."""
+WORD = r"\S{1,12}"
+"""Longer words count once for every twelve characters begun, as do texts without spaces."""
 LAST = (1 << 63) - 1
 
 
-def run_names(lines: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and names of all runs of ``length`` lines, by prefix doubling.
+def smallest_runs(held: np.ndarray, begins: np.ndarray, ends: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops of all runs that hold ``least``, but not without their first or their last line.
 
-    ``lines`` holds line ids of many documents, ``ends`` where the document of each line ends.
+    ``held`` is what each line of many documents holds, ``begins`` and ``ends`` where its document lies.
     """
-    names, width = lines.view(np.uint64), 1
-    while width < length:
-        step = min(width, length - width)
-        names, width = mix(names[:-step] * np.uint64(0xD6E8FEB86659FD93) + names[step:] + np.uint64(width)), width + step
-    starts = np.flatnonzero(ends[:len(names)] - np.arange(len(names)) >= length)
-    return starts, names[starts].view(np.int64)
+    total = np.concatenate([[0], np.cumsum(held, dtype=np.int64)])
+    lines = np.arange(len(held))
+    stops = np.searchsorted(total, total[:-1] + least)
+    starts = np.searchsorted(total, total[1:] - least, "right") - 1
+    on, back = stops <= ends, (starts >= begins) & (stops[starts] != lines + 1)
+    return np.concatenate([lines[on], starts[back]]), np.concatenate([stops[on], lines[back] + 1])
 
 
-def later_copies(docs: DataFrame, length: int) -> DataFrame:
-    """doc, body and the starts of runs that also start earlier: in a document before, or further up."""
+def run_names(lines: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Names of runs of line ids, by prefix doubling."""
+    names, out, lengths = lines.view(np.uint64), np.empty(len(starts), np.uint64), stops - starts
+    power = np.frexp(lengths)[1] - 1
+    for k in range(power.max(initial=-1) + 1):
+        at, width = np.flatnonzero(power == k), 1 << k
+        out[at] = _join(names[starts[at]], names[stops[at] - width], lengths[at].astype(np.uint64))
+        names = _join(names[:-width], names[width:], np.uint64(width))
+    return out.view(np.int64)
+
+
+def _join(first: np.ndarray, second: np.ndarray, length: np.ndarray | np.uint64) -> np.ndarray:
+    return mix(mix(first * np.uint64(0xD6E8FEB86659FD93) + second) + length)
+
+
+def later_copies(docs: DataFrame, least: int) -> DataFrame:
+    """doc, body and the places of runs that also start earlier: in a document before, or further up."""
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts = batch.column(2).offsets.to_numpy().astype(np.int64)
-            lines = batch.column(2).values.to_numpy()[:firsts[-1]]
+            lines, held = (x.to_numpy()[firsts[0]:firsts[-1]] for x in batch.column(2).values.flatten())
+            firsts = firsts - firsts[0]
             row = np.repeat(np.arange(len(batch)), np.diff(firsts))
-            starts, names = run_names(lines[firsts[0]:], firsts[1:][row] - firsts[0], length)
+            starts, stops = smallest_runs(held, firsts[:-1][row], firsts[1:][row], least)
             at = row[starts]
             own = [batch.column(i).take(pa.array(at)) for i in (0, 1)]
-            yield pa.record_batch([*own, pa.array(starts - (firsts[at] - firsts[0])), pa.array(names)], ["doc", "body", "start", "name"])
-
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("lines")
-    runs = docs.filter("text is not null").select("doc", "body", lines).mapInArrow(name, "doc long, body long, start long, name long")
+            runs = [starts - firsts[at], stops - firsts[at], run_names(lines, starts, stops)]
+            yield pa.record_batch([*own, *map(pa.array, runs)], ["doc", "body", "start", "stop", "name"])
+
+    words = lambda line: F.regexp_count(line, F.lit(WORD))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.xxhash64(line).alias("id"), words(line).alias("n")))
+    lines = F.transform(lines, lambda line: F.struct(line.id, (line.n + F.least(line.n, F.lit(1))).alias("held")))
+    runs = docs.filter("text is not null").select("doc", "body", lines.alias("lines"))
+    runs = runs.mapInArrow(name, "doc long, body long, start long, stop long, name long")
     place = F.struct("doc", "body", "start")
     firsts = cut_lineage(runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last"))
     later = runs.join(firsts.select("name", "first"), "name").filter(place > F.col("first"))
-    return later.groupBy("doc", "body").agg(F.collect_set("start").alias("starts"))
+    return later.groupBy("doc", "body").agg(F.collect_set(F.struct("start", "stop")).alias("runs"))
 
 
-def drop_repeated_lines(docs: DataFrame, length: int = LINES) -> DataFrame:
-    """Delete every line within a run of ``length`` lines that also starts earlier in the corpus.
+def drop_repeated_lines(docs: DataFrame, least: int = TEXT) -> DataFrame:
+    """Delete every line within a run that holds ``least`` and also starts earlier in the corpus.
 
+    A run holds its words, and one more for each line that has any; it may be a single line.
     Earlier means a smaller doc_id, or further up in the same document. ``text`` holds the lines
     that are left; n_lines, n_removed and n_runs (maximal deleted runs) are added, replacing
     columns of those names; all others stay. Runs are judged on the texts as given. A null text
@@ -68,22 +95,22 @@ def drop_repeated_lines(docs: DataFrame, length: int = LINES) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed", "n_runs")
     keyed = docs.withColumn("_doc", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST))).withColumn("_body", F.xxhash64("text"))
-    copies = later_copies(keyed.select(F.col("_doc").alias("doc"), F.col("_body").alias("body"), "text"), length)
+    copies = later_copies(keyed.select(F.col("_doc").alias("doc"), F.col("_body").alias("body"), "text"), least)
     names = docs.columns
-    copies = copies.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("starts").alias("_starts"))
-    joined = keyed.join(copies, ["_doc", "_body"], "left").select(*names, "_starts")
+    copies = copies.select(F.col("doc").alias("_doc"), F.col("body").alias("_body"), F.col("runs").alias("_runs"))
+    joined = keyed.join(copies, ["_doc", "_body"], "left").select(*names, "_runs")
     text = names.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for value, starts in zip(batch.column(text), batch.column(len(names)), strict=True):
-                value, starts = value.as_py(), sorted(starts.as_py() or ())
+            for value, copies in zip(batch.column(text), batch.column(len(names)), strict=True):
+                value, copies = value.as_py(), sorted((x["start"], x["stop"]) for x in copies.as_py() or ())
                 lines, end, runs, kept = value.split("\n") if value is not None else [], 0, 0, []
-                for start in starts:
+                for start, stop in copies:
                     runs += start > end or not runs
                     kept += lines[end:start]
-                    end = start + length if start >= end else max(end, start + length)
+                    end = max(end, stop)
                 kept += lines[end:]
                 texts.append("\n".join(kept) if value is not None else None)
                 counts.append((len(lines), len(lines) - len(kept), runs))

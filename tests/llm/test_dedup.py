@@ -83,6 +83,28 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(table(spark, [])).count() == 0
 
 
+def test_repeated_lines_equal_a_scan(spark):
+    """All repeated runs with enough text go, whether of one line or of many; short lines alone stay."""
+    rng = random.Random(9)
+    lines = ["", "", " ", "a", "b c", "so it is", "one line of five words", "x" * 70, "all of this text is given as it is"]
+    rows = [(i, "\n".join(rng.choice(lines) if rng.random() < 0.8 else f"own {i}" for _ in range(rng.randint(1, 9)))) for i in range(150)]
+    held = lambda run: sum(n + (n > 0) for n in (sum(-(-len(w) // 12) for w in line.split()) for line in run))
+    seen, want = set(), {}
+    for i, text in rows:
+        run = text.split("\n")
+        gone = [False] * len(run)
+        for start in range(len(run)):
+            own = [tuple(run[start:stop]) for stop in range(start + 1, len(run) + 1)]
+            for part in own:
+                if part in seen and held(part) >= 6:
+                    gone[start:start + len(part)] = [True] * len(part)
+            seen.update(own)
+        want[i] = ("\n".join(x for x, g in zip(run, gone, strict=True) if not g), sum(gone))
+    got = drop_repeated_lines(table(spark, rows)).select("doc_id", "text", "n_removed").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == want
+    assert 0 < sum(n for _, n in want.values()) < sum(text.count("\n") + 1 for _, text in rows)
+
+
 def test_repeated_strings_equal_a_scan(spark, texts):
     rng = random.Random(8)
     rows = texts[:60] + [(600, "é" * 200), (601, "ab" * 150), (602, "ab" * 149 + "c"), (603, None)]
