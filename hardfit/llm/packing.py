@@ -39,18 +39,26 @@ class WordEncoder:
 
     The split pattern never joins text across a space that follows a non-space, so ids can be
     put together word by word; texts with longer runs of white space are encoded in one go.
+    Texts that hold a token added to the vocabulary, such as ``<|endoftext|>``, go through the
+    tokenizer's full definition, which gives that token its own id.
     """
 
     def __init__(self, ranks: str):
         import tiktoken
+        from tokenizers import Tokenizer
 
         with open(ranks, "rb") as lines:
             table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self.full = Tokenizer.from_file(os.path.splitext(ranks)[0] + ".json")
+        added = [re.escape(x.content) for x in self.full.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(added) or "(?!)")
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
+        if self.added.search(text):
+            return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if _CLOSE_SPACES.search(text):
             return np.array(self.encode(text), "<u4").tobytes()
         first, *rest = text.split(" ")
@@ -71,7 +79,8 @@ def cut_documents(docs: DataFrame, ranks: str | None = None, window: int = WINDO
     Returns doc_id, start, length, doc_tokens, ids (little-endian unsigned 32-bit numbers), and
     task and nth, which number the pieces of each length within the task that made them. A null
     text is empty: its only id is the closing one. ``ranks`` is a rank file in tiktoken's format,
-    by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names;
+    the tokenizers library's JSON file of the same name lies beside it.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 

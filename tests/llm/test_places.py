@@ -49,7 +49,7 @@ def test_packed_ids_give_the_documents_back(spark):
     from tokenizers import Tokenizer
 
     encode = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json").encode
-    texts = ["", None, "Hello  world\n\n é 😀 ", "word " * 3000, "a b", "don't stop", "\t x"]
+    texts = ["", None, "Hello  world\n\n é 😀 ", "word " * 3000, "a b", "don't stop", "\t x", "one<|endoftext|> two", "<|endoftext|>"]
     rows = [(i, t) for i, t in enumerate(texts)] + [(None, "a b")]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
     for i, text in rows[:-1]:
