@@ -1,23 +1,26 @@
 """Find benchmark passages in documents, also with some words changed, by spaced seeds.
 
-A seed is a hash of the words at some positions of an eight-word window; the other positions may
-hold anything. Documents and benchmark items that share a seed are laid side by side there and
-compared word by word, so every reported leak is counted, not estimated. All steps are column
-expressions, and document texts are never shuffled.
+A seed is a hash of three words close to each other; the words between them may be any. If enough
+of an item's words stand in a document, three of them must lie within a few words, so seeds for all
+places of three words in such a window miss nothing. Documents and benchmark items that share a
+seed are laid side by side there and compared word by word, so every reported leak is counted, not
+estimated. All steps are column expressions, and document texts are never shuffled.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SPAN = 8
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 6, 7))
-"""Positions of a window that a seed keeps."""
+WHOLE = 8
+"""Items with fewer words must stand in a document unchanged."""
 SHARE = 0.5
 """Share of an item's words that must stand in a document, in place."""
-BLOCK_WORDS = 500_000
-"""Benchmark words laid beside the documents at once; a larger benchmark takes more passes."""
+BLOCK_SEEDS = 1_000_000
+"""Benchmark seeds laid beside the documents at once; a larger benchmark takes more passes."""
 ITEM_BYTES = 20_000
 """Bytes of an item's text compared at once; longer items are compared in parts."""
 
@@ -29,17 +32,36 @@ def _words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(text), _BREAKS), "")
 
 
-def _seeds(words: str, at: str) -> Column:
-    """The hashes of all masks for the window of ``words`` that starts at ``at``."""
+def seed_masks(sizes: Iterable[int], share: float) -> list[tuple[int, ...]]:
+    """Places of a seed's words, such that no item of these sizes with enough words in place is missed.
+
+    The steps between words in place add up to less than the item's size. Taken two by two, the
+    shortest two cannot exceed the average: so far must the masks of three words reach.
+    """
+    sizes, reach = set(sizes), 2
+    for size in sizes:
+        pairs, single = divmod((size if size < WHOLE else max(3, math.ceil(share * size))) - 1, 2)
+        if pairs:
+            reach = max(reach, (size - 1 - single) // pairs)
+    short = [tuple(range(size)) for size in (1, 2) if size in sizes]
+    return short + [(0, a, b) for b in range(2, reach + 1) for a in range(1, b)]
+
+
+def _seeds(words: str, at: str, masks: list[tuple[int, ...]], item: bool = False) -> Column:
+    """The hashes of all masks laid at ``at``; null where one does not fit.
+
+    Masks of one or two words are for items that have no more.
+    """
+    fits = lambda mask: f"{at} + {mask[-1]} < size({words})" + f" and size({words}) = {len(mask)}" * (item and len(mask) < 3)
     return F.array(*(
-        F.xxhash64(F.lit(k), *(F.expr(f"{words}[{at} + {p}]") for p in mask)) for k, mask in enumerate(MASKS)
+        F.when(F.expr(fits(mask)), F.xxhash64(F.lit(k), *(F.expr(f"get({words}, {at} + {p})") for p in mask)))
+        for k, mask in enumerate(masks)
     ))
 
 
-def _windows(words: str) -> Column:
-    """Starts of all whole windows; none for texts shorter than a window."""
-    last = F.size(words) - SPAN
-    return F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+def _places(words: str) -> Column:
+    """The place of every word."""
+    return F.explode(F.when(F.size(words) > 0, F.sequence(F.lit(0), F.size(words) - 1)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -47,32 +69,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
 
     An item is found if at least ``share`` of its words stand in the document at the same
     distances from each other; the best place counts. Letter case and punctuation are ignored.
-    Texts that are null or shorter than eight words match nothing: so few words prove no leak.
+    Of items with fewer than eight words all must stand there, of longer ones three at least.
+    Null texts and texts without words match nothing.
     Rows with equal ids count as one document or item; other columns are ignored; empty tables
     give an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long"), _words("text").alias("words"))
     parts = F.expr(f"transform(sequence(0, length(text) div {ITEM_BYTES}), i -> substring(text, i * {ITEM_BYTES} + 1, {ITEM_BYTES}))")
     items = benchmark.filter("text is not null").select(F.col("item_id"), F.posexplode(parts).alias("part", "text"))
-    items = items.select("item_id", "part", _words("text").alias("item")).filter(F.size("item") >= SPAN)
-    blocks = max(1, -(-(items.agg(F.sum(F.size("item"))).first()[0] or 0) // BLOCK_WORDS))
+    items = items.select("item_id", "part", _words("text").alias("item"))
+    items = items.filter((F.size("item") >= WHOLE) | (F.size("item") > 0) & (F.col("part") == 0))
+    sizes = dict(map(tuple, items.groupBy(F.size("item")).count().collect()))
+    masks = seed_masks(sizes, share)
+    blocks = max(1, -(-sum(size * count for size, count in sizes.items()) * len(masks) // BLOCK_SEEDS))
     matched = F.expr("size(filter(sequence(0, size(item) - 1), k -> at + k >= 0 and get(words, at + k) = item[k]))")
     found = None
     for block in range(blocks):
         mine = items.filter(F.pmod(F.xxhash64("item_id", "part"), F.lit(blocks)) == block)
-        seeds = mine.select("item_id", "part", "item", _windows("item").alias("from")).select(
-            "item_id", "part", "from", F.explode(_seeds("item", "from")).alias("seed")
-        )
-        windows = docs.select("doc_id", "words", _windows("words").alias("start"))
-        hits = windows.select("doc_id", "words", "start", F.explode(_seeds("words", "start")).alias("seed"))
+        seeds = mine.select("item_id", "part", "item", _places("item").alias("from")).select(
+            "item_id", "part", "from", F.explode(_seeds("item", "from", masks, item=True)).alias("seed")
+        ).filter("seed is not null")
+        places = docs.select("doc_id", "words", _places("words").alias("start"))
+        hits = places.select("doc_id", "words", "start", F.explode(_seeds("words", "start", masks)).alias("seed"))
         hits = hits.join(F.broadcast(seeds), "seed").join(F.broadcast(mine), ["item_id", "part"])
         hits = hits.withColumn("at", F.col("start") - F.col("from")).select(
             "doc_id", "item_id", matched.alias("n_matched"), F.size("item").alias("n_words")
         )
         found = hits if found is None else found.union(hits)
     best = F.max(F.struct(F.col("n_matched") / F.col("n_words"), "n_matched", "n_words")).alias("best")
+    enough = F.when(F.col("n_words") < WHOLE, F.col("n_words")).otherwise(F.greatest(F.lit(3.0), share * F.col("n_words")))
     return (
-        found.filter(F.col("n_matched") >= share * F.col("n_words")).groupBy("doc_id", "item_id").agg(best)
+        found.filter(F.col("n_matched") >= enough).groupBy("doc_id", "item_id").agg(best)
         .select("doc_id", "item_id", "best.n_matched", "best.n_words")
     )
 

@@ -64,6 +64,29 @@ def test_leaks_survive_changed_words(spark):
     assert find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_equal_all_alignments(spark):
+    """Items of any size, with up to half of their words changed, are found as by trying every place."""
+    rng = random.Random(7)
+    word = lambda: f"w{rng.randrange(3000)}"
+    items = {k: [word() for _ in range(n)] for k, n in enumerate([1, 2, 3, 5, 7, 8, 9, 12, 15, 20, 30, 59])}
+    docs = {}
+    for rate in (0, 0.2, 0.3, 0.4, 0.5):
+        for item in items.values():
+            for _ in range(6):
+                copy = [word() if rng.random() < rate else w for w in item]
+                docs[len(docs)] = [word() for _ in range(rng.randrange(9))] + copy + [word() for _ in range(rng.randrange(9))]
+    for step in (2, 4):
+        docs[len(docs)] = ["other" if k % step == 1 else w for k, w in enumerate(items[10])]
+    want = {}
+    for d, words in docs.items():
+        for i, item in items.items():
+            best = max(sum(0 <= at + k < len(words) and words[at + k] == w for k, w in enumerate(item)) for at in range(-len(item), len(words)))
+            if best >= (len(item) / 2 if len(item) >= 8 else len(item)):
+                want[d, i] = best
+    tables = [spark.createDataFrame([(k, " ".join(v)) for k, v in x.items()], f"{name} long, text string") for name, x in (("doc_id", docs), ("item_id", items))]
+    assert {(r[0], r[1]): r[2] for r in find_leaks(*tables).collect()} == want
+
+
 def accuracy(scored, labels, score, at, folds, fold):
     test = scored.join(labels, "doc_id").filter(held_out("doc_id", folds, fold))
     return test.agg(F.avg(((F.col(score) >= at).cast("int") == F.col("label")).cast("double"))).first()[0]
