@@ -48,6 +48,9 @@ ORACLES: dict[str, str] = {
     "fit_labelled_history": training_sql.FIT_LABELLED_HISTORY_SQL,
     "labelled_fit": training_sql.LABELLED_FIT_SQL,
     "fit_per_source": training_sql.FIT_PER_SOURCE_SQL,
+    "fit_per_source_history": training_sql.FIT_PER_SOURCE_HISTORY_SQL,
+    "audit_model_versions": training_sql.AUDIT_MODEL_VERSIONS_SQL,
+    "sweep_outcome_check": training_sql.SWEEP_OUTCOME_CHECK_SQL,
     "holdout_evaluate": training_sql.HOLDOUT_EVALUATE_SQL,
     "sweep_winner_scores": training_sql.SWEEP_WINNER_SCORES_SQL,
     "evaluate_models": error_sql.EVALUATE_MODELS_SQL,

@@ -36,10 +36,19 @@ FIT_SCHEMA = T.StructType([
 ])
 
 
+class NotConverged(RuntimeError):
+    """A strict fit ended above its tolerance."""
+
+    def __init__(self, model: Model):
+        super().__init__(f"no convergence after {model.round_no} rounds: MSE = {model.mse}")
+
+
 def fit(rows: DataFrame, d: int, start: Sequence[float] | None = None, rules: Rules = FIT_RULES,
-        compress: bool = True, start_round: int = 0) -> Model:
+        compress: bool = True, start_round: int = 0, strict: bool = False) -> Model:
     """Train one model on rows with ``features`` and ``label``; raises on no rows.
 
+    With ``strict`` it also raises when the fit ends without convergence.
+
     ``start_round`` > 0 continues a run whose weights after that round are
     ``start``: the next pass updates first, as an unbroken run would have.
     """
@@ -47,6 +56,8 @@ def fit(rows: DataFrame, d: int, start: Sequence[float] | None = None, rules: Ru
     w = [0.0] * d if start is None else [float(v) for v in start]
     model = Model(key="fit", weights=w, round_no=start_round)
     train(table, [model], d, rules)
+    if strict and not model.converged:
+        raise NotConverged(model)
     return model
 
 

@@ -1,28 +1,20 @@
 """Independent models per group (per input file, per cohort), trained together.
 
-The number of groups grows with the data (one model per landed file), so the
-model state stays a DataFrame rather than driver memory. Each round is one
-pass: the compressed rows are joined with the active models on the group key
-(a broadcast join while the model table is small, a shuffle join with Spark's
-skew handling beyond that), partial sums are combined per group, and the new
-model state is written to the checkpoint folder. A group holding a third of
-all rows costs one partial row per task, never one oversized task.
+The number of groups grows with the data (one model per landed file), so the models stay in a
+table. Each pass joins the training rows with the models still training, adds up one row of sums
+per group, and writes the evaluated round of each together with the weights of its next round. That
+table is both the state of the run and its history: the next pass reads it, and so can a restart.
+A group holding a third of all rows costs one partial row per task, never one oversized task, and
+a model table of any size can be joined; Spark broadcasts it while it is small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hardfit.functions.scoring import hard_class, probability
-from hardfit.plans.training import FIT_RULES, HARD, Model, Rules, train
-from hardfit.session import cut_lineage
-
-
-DRIVER_MODELS = 20_000
-"""Most groups whose weights the driver keeps; more groups keep their state in a table."""
+from hardfit.plans.training import FIT_RULES, HARD, Rules
+from hardfit.session import checkpoint_dir, cut_lineage, fresh_folder
 
 
 def grouped_training_table(rows: DataFrame, group: str, d: int, compress: bool = True) -> DataFrame:
@@ -37,128 +29,77 @@ def grouped_training_table(rows: DataFrame, group: str, d: int, compress: bool =
     return cut_lineage(table)
 
 
-def _margin(d: int) -> Column:
-    w, x = F.col("weights"), F.col("features")
-    total = F.get(w, 0) * F.get(x, 0)
-    for j in range(1, d):
-        total = total + F.get(w, j) * F.get(x, j)
-    return total
-
-
-def _round_sums(table: DataFrame, models: DataFrame, group: str, d: int, link: str) -> DataFrame:
-    joined = table.join(models, group)
-    m = _margin(d)
-    p = hard_class(m).cast("double") if link == HARD else probability(m)
-    r = p - F.col("y")
-    cnt = F.col("cnt")
-    return joined.groupBy(group).agg(
-        F.sum(cnt).alias("s_n"),
-        F.sum(cnt * r * r).alias("s_sse"),
-        F.sum(F.when(r != 0, cnt).otherwise(F.lit(0))).alias("s_wrong"),
-        F.array(*[F.sum(cnt * r * F.get(F.col("features"), j)) for j in range(d)]).alias("s_g"),
-    )
-
-
-def fit_groups(rows: DataFrame, group: str, d: int, rules: Rules = FIT_RULES,
-               start: Sequence[float] | None = None, compress: bool = True,
-               driver_limit: int = DRIVER_MODELS) -> DataFrame:
-    """One independent fit per value of ``group``.
-
-    Returns ``group, n, rounds, mse, converged, weights``; each row equals a
-    lone fit over that group's rows. Up to ``driver_limit`` groups, the model
-    weights are kept by the driver and broadcast each round (one job per
-    round); beyond it the model state is a checkpointed DataFrame.
+def _round_sql(group: str, d: int, rules: Rules) -> str:
+    """Evaluate every model of ``{models}`` over its rows of ``{rows}`` and take its next step."""
+    margin = " + ".join(f"get(weights, {j}) * get(features, {j})" for j in range(d))
+    p = "CAST(m >= 0 AND NOT isnan(m) AS DOUBLE)" if rules.link == HARD else "1.0D / (1.0D + exp(-m))"
+    sums = ", ".join(f"sum(cnt * r * get(features, {j}))" for j in range(d))
+    return f"""
+        WITH sums AS (
+          SELECT g, sum(cnt) AS n, sum(cnt * r * r) / sum(cnt) AS mse,
+                 sum(CASE WHEN r <> 0 THEN cnt ELSE 0 END) AS wrong, array({sums}) AS gradient
+          FROM (SELECT g, cnt, features, {p} - y AS r
+                FROM (SELECT a.`{group}` AS g, cnt, features, y, {margin} AS m
+                      FROM {{rows}} a JOIN {{models}} b ON a.`{group}` <=> b.`{group}`))
+          GROUP BY g)
+        SELECT m.`{group}`, m.round_no, s.n, s.wrong, s.mse, m.weights,
+               CASE WHEN m.round_no = 0 OR (s.mse > :tolerance AND m.round_no < :max_rounds)
+                    THEN zip_with(m.weights, s.gradient, (w, step) -> w - :rate * step) END AS next
+        FROM {{models}} m JOIN sums s ON s.g <=> m.`{group}`"""
+
+
+def fit_groups_history(rows: DataFrame, group: str, d: int, rules: Rules = FIT_RULES,
+                       start: DataFrame | None = None, compress: bool = True,
+                       out_dir: str | None = None) -> DataFrame:
+    """Every round of one independent fit per value of ``group``.
+
+    Returns ``group, round_no, n, wrong, mse, weights``; each group's rounds equal those of a lone fit
+    over its rows. ``start`` holds ``group, round_no, weights`` of models to go on with, such as one
+    round of an earlier history: their later rounds are those of an unbroken run, and the round they
+    start from is evaluated and listed again. Groups that ``start`` does not name begin with zeros.
+
+    Each pass is written below ``out_dir`` (a new folder) as soon as it is done, so the history of a
+    run that was stopped can be read there and given as ``start``. A null is a group like any other.
     """
+    spark = rows.sparkSession
+    out_dir = out_dir or fresh_folder(checkpoint_dir(spark) + "/tables", "rounds")
     table = grouped_training_table(rows, group, d, compress)
-    keys = table.select(group).distinct()
-    listed = keys.limit(driver_limit + 1).collect()
-    if len(listed) <= driver_limit:
-        return _fit_groups_in_driver(table, [r[group] for r in listed], group, d, rules, start)
-    return _fit_groups_as_table(table, group, d, rules, start)
-
-
-def _fit_groups_in_driver(table: DataFrame, keys: list, group: str, d: int, rules: Rules,
-                          start: Sequence[float] | None) -> DataFrame:
-    """Driver-held weights; the rows carry a dense group number ``_gid``.
-
-    The group keys are numbered once (a broadcast join of the small key list,
-    written to the checkpoint folder), so each round looks up a row's weights
-    by position in one literal array instead of joining on the key.
-    """
-    spark = table.sparkSession
-    key_type = dict(table.dtypes)[group]
-    numbering = spark.createDataFrame(
-        [(k, i) for i, k in enumerate(keys)], f"`{group}` {key_type}, _gid int"
-    )
-    numbered = cut_lineage(table.join(F.broadcast(numbering), group).drop(group))
-    w0 = [float(v) for v in (start or [0.0] * d)]
-    models = [Model(key=i, weights=list(w0)) for i in range(len(keys))]
-    train(numbered, models, d, rules, group="_gid", require_rows=False)
-    schema = (f"`{group}` {key_type}, n bigint, rounds int, mse double, "
-              "converged boolean, weights array<double>")
-    return spark.createDataFrame(
-        [(keys[m.key], m.n, m.round_no, m.mse, m.converged, list(m.weights)) for m in models],
-        schema,
+    zeros, models = F.array(*[F.lit(0.0)] * d), table.select(group).distinct()
+    if start is None:
+        models = models.select(group, F.lit(0).alias("round_no"), zeros.alias("weights"))
+    else:
+        begun = start.select(F.col(group).alias("_g"), F.col("round_no").cast("int"), F.col("weights").alias("_w"))
+        models = models.join(begun, F.col(group).eqNullSafe(F.col("_g")), "left").select(
+            group, F.coalesce("round_no", F.lit(0)).alias("round_no"), F.coalesce("_w", zeros).alias("weights")
+        )
+    models = cut_lineage(models)
+    schema = f"`{group}` {dict(table.dtypes)[group]}, round_no int, n bigint, wrong bigint, mse double, weights array<double>, next array<double>"
+    statement = _round_sql(group, d, rules)
+    args = {"tolerance": float(rules.tolerance), "max_rounds": rules.max_rounds, "rate": float(rules.rate)}
+    passed = 0
+    while True:
+        seen = Observation()
+        found = spark.sql(statement, args=args, rows=table, models=models)
+        found.observe(seen, F.count("next").alias("training")).write.parquet(f"{out_dir}/pass={passed}")
+        if not seen.get["training"]:
+            break
+        state = spark.read.schema(schema).parquet(f"{out_dir}/pass={passed}")
+        models = state.filter("next IS NOT NULL").select(group, (F.col("round_no") + 1).alias("round_no"), F.col("next").alias("weights"))
+        passed += 1
+    history = spark.read.schema(schema + ", pass int").parquet(out_dir)
+    return history.filter("round_no > 0").drop("next", "pass")
+
+
+def final_rounds(history: DataFrame, group: str, tolerance: float = FIT_RULES.tolerance) -> DataFrame:
+    """``group, n, rounds, mse, converged, weights`` of each group's last round."""
+    last = F.max(F.struct("round_no", "n", "mse", "weights")).alias("last")
+    return history.groupBy(group).agg(last).select(
+        group, "last.n", F.col("last.round_no").alias("rounds"), "last.mse",
+        F.coalesce(F.col("last.mse") <= float(tolerance), F.lit(False)).alias("converged"), "last.weights",
     )
 
 
-def _fit_groups_as_table(table: DataFrame, group: str, d: int, rules: Rules,
-                         start: Sequence[float] | None) -> DataFrame:
-    w0 = F.array(*[F.lit(float(v)) for v in (start or [0.0] * d)])
-    state = cut_lineage(
-        table.select(group).distinct().select(
-            group,
-            w0.alias("weights"),
-            F.lit(0).alias("round_no"),
-            F.lit(None).cast("double").alias("mse"),
-            F.lit(None).cast("bigint").alias("wrong"),
-            F.lit(None).cast("bigint").alias("n"),
-            F.lit(False).alias("done"),
-        )
-    )
-    rate = F.lit(float(rules.rate))
-    first = True
-    while state.filter(~F.col("done")).limit(1).count() > 0:
-        active = state.filter(~F.col("done")).select(group, "weights")
-        sums = _round_sums(table, active, group, d, rules.link)
-        joined = state.join(sums, group, "left")
-        live = ~F.col("done") & F.col("s_n").isNotNull()
-        stepped = F.zip_with("weights", "s_g", lambda w, g: w - rate * g)
-        if first:
-            nxt = joined.select(
-                group,
-                F.when(live, stepped).otherwise(F.col("weights")).alias("weights"),
-                F.when(live, F.col("round_no") + 1).otherwise(F.col("round_no")).alias("round_no"),
-                "mse",
-                "wrong",
-                F.coalesce("s_n", "n").alias("n"),
-                (F.col("done") | (live & (F.col("round_no") + 1 > F.lit(rules.max_rounds)))).alias(
-                    "done"
-                ),
-            )
-        else:
-            mse = F.col("s_sse") / F.col("s_n")
-            stop = (mse <= F.lit(float(rules.tolerance))) | (
-                F.col("round_no") >= F.lit(rules.max_rounds)
-            )
-            nxt = joined.select(
-                group,
-                F.when(live & ~stop, stepped).otherwise(F.col("weights")).alias("weights"),
-                F.when(live & ~stop, F.col("round_no") + 1)
-                .otherwise(F.col("round_no"))
-                .alias("round_no"),
-                F.when(live, mse).otherwise(F.col("mse")).alias("mse"),
-                F.when(live, F.col("s_wrong")).otherwise(F.col("wrong")).cast("bigint").alias("wrong"),
-                F.when(live, F.col("s_n")).otherwise(F.col("n")).cast("bigint").alias("n"),
-                (F.col("done") | (live & stop)).alias("done"),
-            )
-        state = cut_lineage(nxt)
-        first = False
-    return state.select(
-        group,
-        F.col("n").cast("bigint"),
-        F.col("round_no").cast("int").alias("rounds"),
-        "mse",
-        F.coalesce(F.col("mse") <= F.lit(float(rules.tolerance)), F.lit(False)).alias("converged"),
-        "weights",
-    )
+def fit_groups(rows: DataFrame, group: str, d: int, rules: Rules = FIT_RULES,
+               start: DataFrame | None = None, compress: bool = True) -> DataFrame:
+    """One independent fit per value of ``group``; each row equals a lone fit over that group's rows."""
+    return final_rounds(fit_groups_history(rows, group, d, rules, start, compress), group, rules.tolerance)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from hardfit.catalog import Tables
 from hardfit.functions.scoring import age_label, element_columns, hard_class, margin
 from hardfit.plans.fit import LABELLED_DIM, fit, fit_frame
-from hardfit.plans.groups import fit_groups
+from hardfit.plans.groups import fit_groups, fit_groups_history
 from hardfit.plans.sweep import (
     DEFAULT_CUTOFFS,
     SWEEP_START,
@@ -42,13 +42,15 @@ from hardfit.plans.sweep import (
 from hardfit.plans.training import FIT_RULES, SWEEP_RULES, Model, Rules, history_frame, training_table
 from hardfit.session import checkpoint_dir, fresh_folder
 from hardfit.sources.lines import (
-    keyed_sample,
     AGE_FIELDS,
     AGE_INDEX,
+    FAIL,
     LABELLED_FIELDS,
+    SKIP,
     age_rows_text,
     ingest_age_lines,
     ingest_labelled_lines,
+    keyed_sample,
     malformed_lines,
 )
 from hardfit.sources.models import current_versions, parse_weights, save_versions
@@ -243,13 +245,19 @@ def start_weights(store: DataFrame, path: str | None, dim: int) -> tuple[list[fl
 
 
 def labelled_fit_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                     model_path: str | None = None, rules: Rules = FIT_RULES) -> DataFrame:
-    """The labelled training job: start weights from the store, train, save, report."""
+                     model_path: str | None = None, rules: Rules = FIT_RULES,
+                     strict: bool = False) -> DataFrame:
+    """The labelled training job: start weights from the store, train, save, report.
+
+    With ``strict``, a malformed line or a fit that does not converge fails the job before
+    anything is written.
+    """
     t = Tables(spark, tables_dir)
     out = outputs(spark, "labelled-fit", out_dir)
     start, start_id = start_weights(t.model_store, model_path, LABELLED_DIM)
+    rows = ingest_labelled_lines(t.labelled_lines, FAIL if strict else SKIP).filter("finite")
+    model = fit(rows, LABELLED_DIM, start=start, rules=rules, strict=strict)
     _write(malformed_lines(t.labelled_lines, LABELLED_FIELDS), out.quarantine)
-    model = fit(t.finite_labelled_rows(), LABELLED_DIM, start=start, rules=rules)
     result = fit_frame(spark, model)
     _write(result, out.results)
     published = spark.read.parquet(out.results)
@@ -294,6 +302,18 @@ def fit_per_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_groups(rows, "src", LABELLED_DIM, FIT_RULES)
 
 
+def fit_per_source_history_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                               start: DataFrame | None = None) -> DataFrame:
+    """Every round of the fit of each labelled input file.
+
+    The rounds are written below ``out_dir/rounds`` while the run goes on. To go on with a stopped
+    run, give the files' latest rounds found there as ``start`` (src, round_no, weights).
+    """
+    out = outputs(spark, "fit-sources", out_dir)
+    rows = Tables(spark, tables_dir).finite_labelled_rows()
+    return fit_groups_history(rows, "src", LABELLED_DIM, FIT_RULES, start, out_dir=out.rounds)
+
+
 def fit_per_cohort_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One fit per cohort of the 64-wide rows."""
     rows = trainable_wide_rows(Tables(spark, tables_dir).wide_rows)

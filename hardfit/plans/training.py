@@ -8,7 +8,7 @@ One round of a model with weights ``w`` over rows ``(x, y)``::
     mse = mean over rows of (p - y)^2        at the new weights
 
 and training stops after a round with ``mse <= tolerance`` or after
-``max_rounds``. The starting weights are never evaluated.
+``max_rounds``. The error of the starting weights never stops it.
 
 Two savings make this cheap on large tables:
 
@@ -35,11 +35,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hardfit.functions.scoring import age_label, hard_class, probability
 from hardfit.session import cut_lineage
 
 HARD = "hard"
@@ -65,7 +64,10 @@ FIT_RULES = Rules(rate=0.05, tolerance=0.1, max_rounds=100)
 
 @dataclass
 class Model:
-    """One model being trained: its key, optional label cutoff and weights."""
+    """One model being trained: its key, optional label cutoff and weights.
+
+    ``start_mse`` is the error at the weights it started from; it never stops a fit.
+    """
 
     key: object
     weights: list[float]
@@ -74,6 +76,7 @@ class Model:
     mse: float | None = None
     wrong: int | None = None
     n: int | None = None
+    start_mse: float | None = None
     done: bool = False
     tolerance: float | None = None
     history: list[dict] = field(default_factory=list)
@@ -105,51 +108,6 @@ def training_table(rows: DataFrame, d: int, label: str | None = "label",
     return cut_lineage(table)
 
 
-def _weighted_sums(scored: DataFrame, d: int, link: str, group: Column | None = None) -> DataFrame:
-    """One aggregation: n, sse, wrong and the d gradient sums.
-
-    ``scored`` holds ``cnt``, ``features``, the margin ``m`` and the label
-    ``y``. The residual is projected once per row before the aggregation, so
-    the margin is computed once, not once per sum.
-    """
-    p = hard_class(F.col("m")).cast("double") if link == HARD else probability(F.col("m"))
-    keep = [F.col("cnt"), F.col("features")] + ([F.col("_g")] if group is not None else [])
-    resid = scored.select(*keep, (p - F.col("y")).alias("r"))
-    cnt, r, x = F.col("cnt"), F.col("r"), F.col("features")
-    aggs = [
-        F.sum(cnt).alias("n"),
-        F.sum(cnt * r * r).alias("sse"),
-        F.sum(F.when(r != 0, cnt).otherwise(F.lit(0))).alias("wrong"),
-    ] + [F.sum(cnt * r * F.get(x, j)).alias(f"g{j}") for j in range(d)]
-    if group is not None:
-        return resid.groupBy(F.col("_g").alias("i")).agg(*aggs)
-    return resid.agg(*aggs)
-
-
-def _margin_expr(ws: list[Column], x: Column) -> Column:
-    total = ws[0] * F.get(x, 0)
-    for j in range(1, len(ws)):
-        total = total + ws[j] * F.get(x, j)
-    return total
-
-
-def _model_array(models: list[Model], d: int) -> Column:
-    return F.array(*[
-        F.struct(
-            F.lit(i).alias("i"),
-            F.lit(None if mdl.cutoff is None else float(mdl.cutoff)).cast("double").alias("c"),
-            *[F.lit(float(mdl.weights[j])).alias(f"w{j}") for j in range(d)],
-        )
-        for i, mdl in enumerate(models)
-    ])
-
-
-def _label(x: Column, label_index: int | None, cutoff: Column | int | None) -> Column:
-    if label_index is None:
-        return F.col("y")
-    return age_label(F.get(x, label_index), cutoff).cast("double")
-
-
 def single_pass_sql(view: str, d: int, link: str, label_index: int | None) -> str:
     """One pass of a single model as SQL with the weights (and cutoff) as parameters.
 
@@ -174,10 +132,6 @@ def single_pass_sql(view: str, d: int, link: str, label_index: int | None) -> st
     )
 
 
-DENSE_WEIGHTS = 200_000
-"""Most weights (groups times features) passed to a grouped pass as one literal array."""
-
-
 def _double_sql(v: float) -> str:
     if v != v:
         return "CAST('NaN' AS DOUBLE)"
@@ -186,32 +140,6 @@ def _double_sql(v: float) -> str:
     return repr(float(v)) + "D"
 
 
-def grouped_pass_sql(view: str, models: list[Model], d: int, link: str) -> str:
-    """One pass of many per-group models over rows numbered by group (``_gid``).
-
-    The weights of every group sit in one literal array, ``d`` values per
-    group number, and null for groups that have finished; each row reads its
-    own weights by position, so no join is needed.
-    """
-    slots = max(m.key for m in models) + 1
-    flat = ["NULL"] * (slots * d)
-    for m in models:
-        for j, w in enumerate(m.weights):
-            flat[m.key * d + j] = _double_sql(w)
-    weights = "array(" + ", ".join(flat) + ")"
-    m_expr = " + ".join(f"get(w, _gid * {d} + {j}) * get(features, {j})" for j in range(d))
-    p = "CAST(m >= 0 AND NOT isnan(m) AS DOUBLE)" if link == HARD else "1.0D / (1.0D + exp(-m))"
-    g = ", ".join(f"sum(cnt * r * get(features, {j})) AS g{j}" for j in range(d))
-    return (
-        "SELECT _gid AS i, sum(cnt) AS n, sum(cnt * r * r) AS sse, "
-        f"sum(CASE WHEN r <> 0 THEN cnt ELSE 0 END) AS wrong, {g} "
-        f"FROM (SELECT _gid, cnt, features, {p} - y AS r "
-        f"FROM (SELECT _gid, cnt, features, y, {m_expr} AS m "
-        f"FROM (SELECT *, {weights} AS w FROM {view}) WHERE get(w, _gid * {d}) IS NOT NULL)) "
-        "GROUP BY _gid"
-    )
-
-
 def multi_pass_sql(view: str, models: list[Model], d: int, link: str,
                    label_index: int | None) -> str:
     """One pass of several models over the same rows, as one SQL statement.
@@ -247,62 +175,21 @@ def multi_pass_sql(view: str, models: list[Model], d: int, link: str,
     )
 
 
-def pass_stats(table: DataFrame, models: list[Model], d: int, link: str = HARD,
-               label_index: int | None = None, group: str | None = None,
-               view: str | None = None) -> list[dict]:
-    """n, sse, wrong and gradient of each model at its current weights, in one pass.
+def pass_stats(view: str, spark: SparkSession, models: list[Model], d: int, link: str = HARD,
+               label_index: int | None = None) -> list[dict]:
+    """n, sse, wrong and gradient of each model at its current weights, in one pass over ``view``.
 
     With ``label_index`` the label is derived per model: 1 when
     ``features[label_index]`` is at or above the model's cutoff. Otherwise the
-    table's ``y`` column is the label. With ``group`` each model trains on
-    the rows whose ``group`` value equals its key; the small model list is
-    broadcast and joined on that column. ``view``, when given, names a
-    temporary view of ``table`` that the passes query as SQL.
+    view's ``y`` column is the label.
     """
-    x = F.col("features")
-    if group is None and len(models) == 1 and view is not None:
+    if len(models) == 1:
         mdl = models[0]
         args = {f"w{j}": float(w) for j, w in enumerate(mdl.weights)}
         if label_index is not None:
             args["cutoff"] = float(mdl.cutoff)
-        sql = single_pass_sql(view, d, link, label_index)
-        return [_row_stats(table.sparkSession.sql(sql, args=args).collect()[0], d)]
-    dense = (group == "_gid" and view is not None and label_index is None
-             and (max(m.key for m in models) + 1) * d <= DENSE_WEIGHTS)
-    if dense:
-        rows = table.sparkSession.sql(grouped_pass_sql(view, models, d, link)).collect()
-        by_key = {r["i"]: _row_stats(r, d) for r in rows}
-        empty = {"n": 0, "sse": None, "wrong": 0, "g": [0.0] * d}
-        return [by_key.get(m.key, empty) for m in models]
-    if group is None and view is not None:
-        rows = table.sparkSession.sql(multi_pass_sql(view, models, d, link, label_index)).collect()
-    elif group is not None:
-        spark = table.sparkSession
-        local = spark.createDataFrame(
-            [(mdl.key, i, [float(w) for w in mdl.weights]) for i, mdl in enumerate(models)],
-            f"`{group}` {dict(table.dtypes)[group]}, _g int, _w array<double>",
-        )
-        joined = table.join(F.broadcast(local), group)
-        scored = joined.select(
-            "cnt", "features", "_g", _margin_expr([F.get(F.col("_w"), j) for j in range(d)], x)
-            .alias("m"), _label(x, label_index, None).alias("y"),
-        )
-        rows = _weighted_sums(scored, d, link, group=F.col("_g")).collect()
-    elif len(models) == 1:
-        mdl = models[0]
-        scored = table.select(
-            "cnt", "features", _margin_expr([F.lit(float(w)) for w in mdl.weights], x).alias("m"),
-            _label(x, label_index, mdl.cutoff).alias("y"),
-        )
-        return [_row_stats(_weighted_sums(scored, d, link).collect()[0], d)]
-    else:
-        exploded = table.select("*", F.explode(_model_array(models, d)).alias("mod"))
-        scored = exploded.select(
-            "cnt", "features", F.col("mod.i").alias("_g"),
-            _margin_expr([F.col(f"mod.w{j}") for j in range(d)], x).alias("m"),
-            _label(x, label_index, F.col("mod.c")).alias("y"),
-        )
-        rows = _weighted_sums(scored, d, link, group=F.col("_g")).collect()
+        return [_row_stats(spark.sql(single_pass_sql(view, d, link, label_index), args=args).collect()[0], d)]
+    rows = spark.sql(multi_pass_sql(view, models, d, link, label_index)).collect()
     by_model = {r["i"]: _row_stats(r, d) for r in rows}
     empty = {"n": 0, "sse": None, "wrong": 0, "g": [0.0] * d}
     return [by_model.get(i, empty) for i in range(len(models))]
@@ -319,8 +206,7 @@ def _row_stats(row, d: int) -> dict:
 
 
 def train(table: DataFrame, models: list[Model], d: int, rules: Rules,
-          label_index: int | None = None, require_rows: bool = True,
-          group: str | None = None) -> list[Model]:
+          label_index: int | None = None) -> list[Model]:
     """Train every model until it converges or reaches the round limit.
 
     Models may start part-way (``round_no > 0``, weights after that round);
@@ -339,8 +225,8 @@ def train(table: DataFrame, models: list[Model], d: int, rules: Rules,
     try:
         first = True
         while active:
-            stats = pass_stats(table, active, d, rules.link, label_index, group, view)
-            if first and require_rows and all(s["n"] == 0 for s in stats):
+            stats = pass_stats(view, spark, active, d, rules.link, label_index)
+            if first and all(s["n"] == 0 for s in stats):
                 raise ValueError("no valid rows to train on")
             _advance(active, stats, rules, first)
             first = False
@@ -354,8 +240,10 @@ def _advance(active: list[Model], stats: list[dict], rules: Rules, first: bool)
     """Record the evaluated round of each model, stop it or take its next step."""
     for mdl, s in zip(active, stats):
         mdl.n = s["n"]
-        if not first:
-            mse = (s["sse"] / s["n"]) if s["n"] else None
+        mse = (s["sse"] / s["n"]) if s["n"] else None
+        if first:
+            mdl.start_mse = mse
+        else:
             mdl.mse, mdl.wrong = mse, s["wrong"]
             mdl.history.append({
                 "round_no": mdl.round_no,

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from hardfit.operators.error_sql import hard_sql, label_sql
 from hardfit.sources.lines_sql import AGE_ROWS_SQL, LABELLED_ROWS_SQL
+from hardfit.sources.store_sql import CURRENT_MODELS_SQL, LOAD_MODELS_SQL
 
 
 def _margin(w: str, x: str, d: int) -> str:
@@ -110,6 +111,12 @@ FROM h JOIN n ON h.src = n.src
 WHERE h.round_no = (SELECT max(round_no) FROM h h2 WHERE h2.src = h.src)
 """
 
+FIT_PER_SOURCE_HISTORY_SQL = f"""
+WITH h AS ({_SOURCE_HISTORY_SQL}),
+n AS (SELECT src, count(*)::BIGINT AS n FROM ({LABELLED_ROWS_SQL}) WHERE finite GROUP BY src)
+SELECT h.src, h.round_no::INTEGER AS round_no, n.n, h.wrong, h.mse, h.w AS weights FROM h JOIN n ON h.src = n.src
+"""
+
 _HOLDOUT_TRAIN = (f"SELECT features AS x, label AS y FROM ({LABELLED_ROWS_SQL}) "
                   "WHERE finite AND landed_at < TIMESTAMPTZ '2026-06-01 00:00:00+00'")
 
@@ -146,3 +153,37 @@ SELECT a.src, a.byte_offset, win.cutoff::INTEGER AS cutoff,
          AS wrong
 FROM ({AGE_ROWS_SQL}) a, win
 """
+
+AUDIT_MODEL_VERSIONS_SQL = f"""
+WITH models AS (SELECT model_id, path, saved_at, weights FROM ({LOAD_MODELS_SQL}) WHERE valid AND dim = 3),
+rows AS (SELECT features AS x, label AS y FROM ({LABELLED_ROWS_SQL}) WHERE finite),
+errors AS (
+  SELECT model_id, count(r)::BIGINT AS n, (count(*) FILTER (WHERE r <> 0))::BIGINT AS wrong, avg(r * r) AS mse
+  FROM (SELECT m.model_id, ({hard_sql(_margin('m.weights', 'rows.x', 3))} - rows.y)::DOUBLE AS r
+        FROM models m LEFT JOIN rows ON TRUE)
+  GROUP BY model_id
+)
+SELECT m.model_id, m.path, m.saved_at, e.n, e.wrong, e.mse,
+       lag(m.model_id) OVER earlier AS previous_model_id, e.mse - lag(e.mse) OVER earlier AS mse_change,
+       EXISTS (SELECT 1 FROM ({CURRENT_MODELS_SQL}) c WHERE c.model_id = m.model_id AND c.valid) AS is_current,
+       row_number() OVER (PARTITION BY m.path ORDER BY e.mse NULLS LAST, m.saved_at DESC, m.model_id DESC) = 1 AS is_best
+FROM models m JOIN errors e ON e.model_id = m.model_id
+WINDOW earlier AS (PARTITION BY m.path ORDER BY m.saved_at, m.model_id)
+"""
+
+SWEEP_OUTCOME_CHECK_SQL = f"""
+WITH s AS ({AGE_CUTOFF_SWEEP_SQL}),
+outcomes AS (SELECT DISTINCT src, byte_offset, outcome FROM age_outcomes WHERE outcome IN (0, 1)),
+compared AS (
+  SELECT a.features AS x, o.outcome FROM ({AGE_ROWS_SQL}) a
+  JOIN outcomes o ON a.src = o.src AND a.byte_offset = o.byte_offset WHERE a.finite
+),
+counted AS (
+  SELECT s.cutoff, s.is_winner, count(c.outcome)::BIGINT AS n,
+         (count(*) FILTER (WHERE {label_sql('c.x[3]', 's.cutoff')} <> c.outcome))::BIGINT AS label_wrong,
+         (count(*) FILTER (WHERE {hard_sql(_margin('s.weights', 'c.x', 7))} <> c.outcome))::BIGINT AS model_wrong
+  FROM s LEFT JOIN compared c ON TRUE GROUP BY s.cutoff, s.is_winner
+)
+SELECT cutoff, n, label_wrong, model_wrong, is_winner, row_number() OVER (ORDER BY label_wrong, cutoff) = 1 AS is_truest
+FROM counted
+"""

@@ -13,7 +13,10 @@ the file position, and it carries the parsed doubles rather than the raw text
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter, defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hardfit.functions.numbers import (
@@ -44,19 +47,49 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read landed text files into the raw line layout.
+    """The lines of landed text files: src, listing, line.
 
-    Every path is read as given, so a path listed twice is read twice. The
-    text reader does not report byte offsets; each line instead gets a
-    position that is unique within this read (``monotonically_increasing_id``,
-    no shuffle), which keeps every line distinct for the deduplication step.
+    A line ends at LF, CR or CRLF. Every path is read as often as it is listed; ``listing`` numbers
+    the repetitions of a path from 0.
     """
-    return spark.read.text(paths).select(
-        F.input_file_name().alias("src"),
-        F.monotonically_increasing_id().alias("byte_offset"),
-        F.col("value").alias("line"),
-        F.lit(None).cast("timestamp").alias("written_at"),
-        F.current_timestamp().alias("landed_at"),
+    return _listed_lines(spark, paths).select("src", "listing", "line")
+
+
+def _listed_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Also the part of the file that a line was read with, and a number that rises within it."""
+    if not paths:
+        raise ValueError("no input files")
+    seen = Counter()
+    listings = defaultdict(list)
+    for path in paths:
+        listings[seen[path]].append(path)
+        seen[path] += 1
+    reads = [
+        spark.read.text(listed).select(
+            F.col("_metadata.file_path").alias("src"), F.lit(listing).alias("listing"), F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("nth"),
+        )
+        for listing, listed in listings.items()
+    ]
+    return reduce(DataFrame.unionByName, reads)
+
+
+def malformed_file_lines(spark: SparkSession, paths: list[str], d: int) -> DataFrame:
+    """Malformed lines of text files with their places: src, listing, line_no (from 1), line, reason.
+
+    Large files are read in parts. Counting the lines of every part first gives each line its
+    number in the whole file without sorting or moving any.
+    """
+    lines = _listed_lines(spark, paths)
+    place = ["src", "listing", "part"]
+    before = Window.partitionBy("src", "listing").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy(*place).agg(F.min("nth").alias("first"), F.count(F.lit(1)).alias("n")).select(
+        *place, "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")
+    )
+    bad = lines.filter(~valid_line(F.col("line"), d)).join(parts, place)
+    return bad.select(
+        "src", "listing", (F.col("nth") - F.col("first") + F.col("before") + 1).alias("line_no"),
+        "line", malformed_reason(F.col("line"), d).alias("reason"),
     )
 
 

@@ -8,6 +8,8 @@ reads now is the one with the latest ``saved_at``, ties to the higher id.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +101,12 @@ def model_version_id(path: Column, saved_at: Column, text: Column) -> Column:
 
 
 def new_versions(models: DataFrame) -> DataFrame:
-    """Store rows for freshly trained models with columns ``path, weights``."""
+    """Store rows for freshly trained models with columns ``path, weights``, saved now.
+
+    The time is fixed here, so the rows and their ids stay the same however often they are computed.
+    """
     text = format_weights(F.col("weights"))
-    saved = F.current_timestamp()
+    saved = F.lit(datetime.now(tz=timezone.utc))
     return models.select(
         model_version_id(F.col("path"), saved, text).alias("model_id"),
         "path",
@@ -111,7 +116,7 @@ def new_versions(models: DataFrame) -> DataFrame:
 
 
 def save_versions(models: DataFrame, store_path: str) -> DataFrame:
-    """Append new versions (columns ``path, weights``) to a model store folder."""
+    """Append new versions (columns ``path, weights``) to a model store folder; returns these rows."""
     rows = new_versions(models)
     rows.write.mode("append").parquet(store_path)
     return rows

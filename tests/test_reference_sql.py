@@ -10,11 +10,11 @@ import pytest
 
 from hardfit.oracles import ORACLES
 from hardfit.operators import error, profile, score
-from hardfit.plans import jobs
+from hardfit.plans import jobs, review
 from hardfit.sources import jobs as source_jobs
 from hardfit.streaming import jobs as stream_jobs
 
-TABLES = ["age_lines", "labelled_lines", "wide_rows", "model_store", "round_log"]
+TABLES = ["age_lines", "age_outcomes", "labelled_lines", "wide_rows", "model_store", "round_log"]
 
 QUERIES = {
     "ingest_age_lines": jobs.ingest_age_lines_job,
@@ -54,6 +54,9 @@ QUERIES = {
     "fit_labelled_history": jobs.fit_labelled_history_job,
     "labelled_fit": jobs.labelled_fit_job,
     "fit_per_source": jobs.fit_per_source_job,
+    "fit_per_source_history": jobs.fit_per_source_history_job,
+    "audit_model_versions": review.audit_model_versions_job,
+    "sweep_outcome_check": review.sweep_outcome_check_job,
     "holdout_evaluate": jobs.holdout_evaluate_job,
     "sweep_winner_scores": jobs.sweep_winner_scores_job,
     "evaluate_models": error.evaluate_models_job,
@@ -68,7 +71,7 @@ QUERIES = {
     "upsert_run_models": source_jobs.upsert_run_models_job,
 }
 
-SLOW = {"fit_labelled_history", "labelled_fit", "fit_per_source", "holdout_evaluate"}
+SLOW = {"fit_labelled_history", "labelled_fit", "fit_per_source", "fit_per_source_history", "holdout_evaluate"}
 
 
 def _norm(v):
@@ -111,6 +114,7 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", sorted(set(ORACLES) - SLOW - {"age_cutoff_sweep",
                                                                 "sweep_cutoffs_history",
+                                                                "sweep_outcome_check",
                                                                 "sweep_winner_scores"}))
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name):
     compare(spark, os.path.join(data_root, "odd"), name)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 
 from hardfit.plans.fit import fit
-from hardfit.plans.groups import fit_groups
+from hardfit.plans.groups import fit_groups, fit_groups_history
 from hardfit.plans.sweep import sweep_models, winning_cutoff, best_score
-from hardfit.plans.training import FIT_RULES, SIGMOID, Rules, training_table
+from hardfit.plans.training import FIT_RULES, SIGMOID, Model, Rules, pass_stats, training_table
 
 SEPARABLE = [(1, 2, 1, 1), (1, 3, 2, 1), (1, -1, -2, 0), (1, -2, 1, 0), (1, 0, -1, 0), (1, 1, -3, 0)]
 XOR = [(1, 0, 0, 0), (1, 0, 1, 1), (1, 1, 0, 1), (1, 1, 1, 0)]
@@ -95,24 +98,33 @@ def test_sweep_rows_equal_lone_fits(spark):
         assert [h["mse"] for h in alone.history] == [h["mse"] for h in together[c].history]
 
 
-@pytest.mark.parametrize("dense", [200_000, 0])
-def test_groups_equal_lone_fits(spark, monkeypatch, dense):
-    """Per-group fits equal lone fits with driver-held weights (read by position
-    from one literal array, or joined when the array would be too large) and
-    with weights held in a table."""
-    from hardfit.plans import training
+def grouped(spark):
+    rows = labelled(spark, SEPARABLE, "a").unionByName(labelled(spark, XOR, "b"))
+    return rows.unionByName(labelled(spark, SEPARABLE[2:], None))
+
+
+def test_groups_equal_lone_fits(spark):
+    out = {r["g"]: r for r in fit_groups(grouped(spark), "g", 3, FIT_RULES).collect()}
+    for name, rows in (("a", SEPARABLE), ("b", XOR), (None, SEPARABLE[2:])):
+        lone = fit(labelled(spark, rows), 3)
+        got = out[name]
+        assert close(got["weights"], lone.weights) and got["rounds"] == lone.round_no
+        assert (got["n"], got["mse"], got["converged"]) == (len(rows), lone.mse, lone.converged)
 
-    monkeypatch.setattr(training, "DENSE_WEIGHTS", dense)
-    a = labelled(spark, SEPARABLE, "a")
-    b = labelled(spark, XOR, "b")
-    both = a.unionByName(b)
-    for limit in ((10, 0) if dense else (10,)):
-        out = {r["g"]: r for r in fit_groups(both, "g", 3, FIT_RULES, driver_limit=limit).collect()}
-        lone_a = fit(a, 3)
-        lone_b = fit(b, 3)
-        assert close(out["a"]["weights"], lone_a.weights) and out["a"]["rounds"] == lone_a.round_no
-        assert close(out["b"]["weights"], lone_b.weights) and out["b"]["rounds"] == lone_b.round_no
-        assert out["b"]["converged"] is False and out["a"]["n"] == 6
+
+def test_group_history_restarts_from_any_round(spark):
+    rules = Rules(0.05, 0.1, 9)
+    start = spark.createDataFrame([("a", 0, [1.0, -1.0, -1.0])], "g string, round_no int, weights array<double>")
+    full = fit_groups_history(grouped(spark), "g", 3, rules, start)
+    rounds = {(r["g"], r["round_no"]): tuple(r) for r in full.collect()}
+    lone = fit(labelled(spark, SEPARABLE), 3, start=[1, -1, -1], rules=rules)
+    assert [rounds["a", h["round_no"]][3:] for h in lone.history] == [(h["wrong"], h["mse"], h["weights"]) for h in lone.history]
+    for k in (1, 4, 9):
+        again = fit_groups_history(grouped(spark), "g", 3, rules, full.filter(f"round_no = {k}"))
+        later = {(r["g"], r["round_no"]): tuple(r) for r in again.collect()}
+        going = {g for g, n in rounds if n == k}
+        assert {key: r for key, r in later.items() if key[0] in going} == {
+            key: r for key, r in rounds.items() if key[0] in going and key[1] >= k}
 
 
 def test_fit_takes_one_more_pass_than_rounds(spark, monkeypatch):
@@ -146,58 +158,41 @@ def test_sweep_shares_passes(spark, monkeypatch):
     assert len(calls) == max(m.round_no for m in models) + 1 <= 4
 
 
-def test_no_python_udf_in_training_plan(spark):
-    from hardfit.plans.training import _margin_expr, _weighted_sums
-    from pyspark.sql import functions as F
-
-    table = training_table(labelled(spark, SEPARABLE), 3)
-    scored = table.select("cnt", "features", _margin_expr([F.lit(1.0)] * 3, F.col("features")).alias("m"), "y")
-    plan = _weighted_sums(scored, 3, "hard")._jdf.queryExecution().executedPlan().toString()
-    assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-
-
-def _same_stats(a, b):
-    def num(x, y):
-        return (x is None and y is None) or (x != x and y != y) or x == y
-
-    return len(a) == len(b) and all(
-        s["n"] == t["n"] and s["wrong"] == t["wrong"] and num(s["sse"], t["sse"])
-        and all(num(x, y) for x, y in zip(s["g"], t["g"]))
-        for s, t in zip(a, b)
-    )
+def plain_pass(rows, model, link, label_index):
+    """n, wrong, sse and gradient of one model, row by row."""
+    n, wrong, sse, g = 0, 0, 0.0, [0.0] * len(model.weights)
+    for x, y in rows:
+        m = sum(w * v for w, v in zip(model.weights, x))
+        p = float(m >= 0) if link == "hard" else 1 / (1 + math.exp(-m)) if m == m else m
+        r = p - (y if label_index is None else float(x[label_index] >= model.cutoff))
+        n, wrong, sse = n + 1, wrong + (r != 0), sse + r * r
+        g = [a + r * v for a, v in zip(g, x)]
+    return n, wrong, sse, g
 
 
 @pytest.mark.parametrize("link", ["hard", SIGMOID])
-def test_sql_passes_equal_column_passes(spark, link):
-    """The SQL passes return the same sums as the passes built from Columns.
+def test_passes_equal_plain_sums(spark, link):
+    """One pass returns the sums of a plain loop over all rows.
 
     The rows include a NaN age, a NaN feature, a row whose margin is exactly 0
     and repeated rows, and are checked again without the NaN rows (which turn
     every logistic sum into NaN); the models include a NaN weight and a cutoff
     of 0.
     """
-    from hardfit.plans.training import Model, pass_stats
-
     nan = float("nan")
     ages = AGES + [(1, 0, nan, 1, 0, 2, 1), (1, 1, 20, nan, 1, 1, 0), (0, 0, 0, 0, 0, 0, 0),
                    AGES[0], AGES[0]]
     finite = [r for r in ages if all(v == v for v in r)]
-    view = "sql_pass_check_ages"
     starts = [[1.0] * 7, [0.5, -2.0, 0.25, nan, 1e-3, 3.0, -1.0], [0.0] * 7]
-    models = [Model(key=c, cutoff=c, weights=list(starts[c % 3])) for c in (0, 1, 18, 25, 45)]
-    for data in (ages, finite):
-        rows = spark.createDataFrame([([float(v) for v in r],) for r in data], "features array<double>")
-        table = training_table(rows, 7, label=None)
-        table.createOrReplaceTempView(view)
-        for subset in (models, models[:1]):
-            assert _same_stats(pass_stats(table, subset, 7, link, 2, None, view),
-                               pass_stats(table, subset, 7, link, 2, None, None))
-
-    lab = training_table(labelled(spark, SEPARABLE + XOR + SEPARABLE[:2]), 3)
-    lab.createOrReplaceTempView(view + "_labelled")
+    sweep = [Model(key=c, cutoff=c, weights=list(starts[c % 3])) for c in (0, 1, 18, 25, 45)]
     fits = [Model(key=k, weights=[0.1 * k, -0.2, 0.3]) for k in range(4)]
-    for subset in (fits, fits[:1]):
-        assert _same_stats(pass_stats(lab, subset, 3, link, None, None, view + "_labelled"),
-                           pass_stats(lab, subset, 3, link, None, None, None))
-    spark.catalog.dropTempView(view)
-    spark.catalog.dropTempView(view + "_labelled")
+    pairs = [((*r[:-1],), r[-1]) for r in SEPARABLE + XOR + SEPARABLE[:2]]
+    cases = [(labelled(spark, [(*r, 0) for r in data]), None, 7, 2, sweep, [(r, None) for r in data]) for data in (ages, finite)]
+    for rows, label, d, index, models, data in cases + [(labelled(spark, SEPARABLE + XOR + SEPARABLE[:2]), "label", 3, None, fits, pairs)]:
+        training_table(rows, d, label).createOrReplaceTempView("pass_check")
+        for subset in (models, models[:1]):
+            for got, model in zip(pass_stats("pass_check", spark, subset, d, link, index), subset, strict=True):
+                n, wrong, sse, g = plain_pass(data, model, link, index)
+                assert (got["n"], got["wrong"]) == (n, wrong)
+                assert np.allclose([got["sse"], *got["g"]], [sse, *g], rtol=1e-12, atol=1e-12, equal_nan=True)
+    spark.catalog.dropTempView("pass_check")
