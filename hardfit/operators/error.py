@@ -216,7 +216,19 @@ def sampled_error_estimate_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 ROW_PARTS = 256
-"""Parts that the distinct feature vectors are dealt into; every model meets each part in a task of its own."""
+"""Parts that rows are dealt into; every model meets each part in a task of its own."""
+
+
+def meet_models(rows: DataFrame, models: DataFrame, deal_by: str) -> DataFrame:
+    """Every row beside every model, for results that ask for all pairs.
+
+    Rows are dealt into parts by a hash of ``deal_by`` and each model is copied to every part. Spark
+    broadcasts the copies while they are small and leaves the rows where they are; a model table
+    beyond that is joined part by part.
+    """
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ROW_PARTS - 1).cast("bigint")))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(deal_by), F.lit(ROW_PARTS)))
+    return dealt.join(models.withColumn("_part", parts), "_part").drop("_part")
 
 
 def evaluate_many(rows: DataFrame, models: DataFrame) -> DataFrame:
@@ -228,12 +240,11 @@ def evaluate_many(rows: DataFrame, models: DataFrame) -> DataFrame:
     """
     from hardfit.plans.training import training_table
 
-    vectors = training_table(rows, AGE_FIELDS, label=None).withColumn("part", F.pmod(F.xxhash64("features"), F.lit(ROW_PARTS)))
-    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(ROW_PARTS - 1).cast("bigint")))
-    distinct = models.select("weights", "cutoff").distinct().withColumn("part", parts)
+    vectors = training_table(rows, AGE_FIELDS, label=None)
+    distinct = models.select("weights", "cutoff").distinct()
     p = hard_class(margin(element_columns("features", AGE_FIELDS), F.col("weights")))
     y = age_label(F.col("features").getItem(AGE_INDEX), F.col("cutoff"))
-    counts = vectors.join(distinct, "part").groupBy("weights", "cutoff").agg(
+    counts = meet_models(vectors, distinct, "features").groupBy("weights", "cutoff").agg(
         F.sum("cnt").alias("n"),
         F.sum(F.when(p != y, F.col("cnt")).otherwise(F.lit(0))).alias("wrong"),
     )

@@ -1,16 +1,14 @@
 """Scoring whole tables with fixed weights or with the stored models.
 
 Scoring is a per-row projection with no shuffle. Scoring against many models
-(every current model in the store) emits one output row per row and model:
-the models are a small list that travels inside the plan as a
-literal array, and each row is expanded against it inside its own task.
+(every current model in the store) emits one output row per row and model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hardfit.catalog import Tables
@@ -22,15 +20,11 @@ from hardfit.functions.scoring import (
     probability,
     wide_margin,
 )
-from hardfit.operators.error import DEFAULT_CUTOFF, DEFAULT_WEIGHTS, resolve_weights
+from hardfit.operators.error import DEFAULT_CUTOFF, DEFAULT_WEIGHTS, meet_models, resolve_weights
 from hardfit.sources.lines import AGE_FIELDS, AGE_INDEX
 from hardfit.sources.models import usable_models
 from hardfit.sources.wide import WIDE_DIM, scorable_wide_rows
 
-MODELS_PER_CHUNK = 256
-"""Models expanded per projection; more models are scored chunk by chunk."""
-
-
 def score_margin(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS) -> DataFrame:
     """src, byte_offset and the margin ``w . x`` added in index order."""
     m = margin(element_columns("features", AGE_FIELDS), weights)
@@ -72,60 +66,22 @@ def residuals(rows: DataFrame, weights: Sequence[float] = DEFAULT_WEIGHTS,
     return out.withColumns({"residual": r, "squared_error": r * r})
 
 
-def _model_list(models: DataFrame) -> list[tuple[int, list[float]]]:
-    """The (small) model table as ``(model_id, weights)`` pairs, in id order."""
-    return [(r["model_id"], list(r["weights"])) for r in models.orderBy("model_id").collect()]
-
-
-def _chunks(items: list, size: int) -> list[list]:
-    return [items[i:i + size] for i in range(0, len(items), size)] or [[]]
-
-
-def _literal_models(chunk: list[tuple[int, list[float]]]) -> Column:
-    return F.array(*[
-        F.struct(F.lit(mid).cast("bigint").alias("model_id"),
-                 F.array(*[F.lit(float(w)) for w in ws]).alias("w"))
-        for mid, ws in chunk
-    ]) if chunk else F.array().cast("array<struct<model_id:bigint,w:array<double>>>")
-
-
 def score_models(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Every (row, model) pair: margin and prediction of each stored model.
 
     ``models`` has ``model_id`` and ``weights`` (seven values).
     """
-    listed = _model_list(models)
-    xs = element_columns("features", AGE_FIELDS)
-    parts = []
-    for chunk in _chunks(listed, MODELS_PER_CHUNK):
-        expanded = rows.select("src", "byte_offset", "features",
-                               F.explode(_literal_models(chunk)).alias("m"))
-        m = margin(xs, F.col("m.w"))
-        parts.append(expanded.select(
-            "src", "byte_offset", F.col("m.model_id").alias("model_id"),
-            m.alias("margin"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("prediction", hard_class(F.col("margin")))
+    pairs = meet_models(rows.select("src", "byte_offset", "features"), models.select("model_id", "weights"), "byte_offset")
+    m = margin(element_columns("features", AGE_FIELDS), F.col("weights"))
+    return pairs.select("src", "byte_offset", "model_id", m.alias("margin")).withColumn("prediction", hard_class(F.col("margin")))
 
 
 def score_wide_rows(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Every (wide row, 64-weight model) pair: margin and prediction."""
-    listed = _model_list(models)
-    x = F.col("features").cast("array<double>")
-    parts = []
-    for chunk in _chunks(listed, MODELS_PER_CHUNK):
-        expanded = rows.select("row_id", x.alias("x"), F.explode(_literal_models(chunk)).alias("m"))
-        parts.append(expanded.select(
-            "row_id", F.col("m.model_id").alias("model_id"),
-            wide_margin(F.col("x"), F.col("m.w")).alias("margin"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("prediction", hard_class(F.col("margin")))
+    wide = rows.select("row_id", F.col("features").cast("array<double>").alias("x"))
+    pairs = meet_models(wide, models.select("model_id", "weights"), "row_id")
+    return pairs.select("row_id", "model_id", wide_margin(F.col("x"), F.col("weights")).alias("margin")).withColumn(
+        "prediction", hard_class(F.col("margin")))
 
 
 # Jobs over a table folder -------------------------------------------------

@@ -411,7 +411,7 @@ def resume_cutoff_sweep_job(spark: SparkSession, tables_dir: str, run_id: int |
         )
         if done:
             k, mse, w = rs[-1]
-            mdl = Model(key=c, cutoff=c, weights=list(w or []), round_no=k, mse=mse, done=True)
+            mdl = Model(key=c, cutoff=c, weights=w, round_no=k, mse=mse, done=True)
             mdl.tolerance = rules.tolerance
             mdl.history = [{"round_no": kk, "mse": mm, "wrong": None, "weights": ww}
                            for kk, mm, ww in rs]
@@ -424,7 +424,7 @@ def resume_cutoff_sweep_job(spark: SparkSession, tables_dir: str, run_id: int |
     scores = {m.key: best_score(m) for m in models}
     win = winning_cutoff(scores)
     rows = [(m.key, m.round_no, scores[m.key], m.mse,
-             m.mse is not None and m.mse <= rules.tolerance, list(m.weights), m.key == win,
+             m.mse is not None and m.mse <= rules.tolerance, m.weights, m.key == win,
              m.key in finished) for m in models]
     schema = T.StructType(RESULT_SCHEMA.fields + [T.StructField("from_log", T.BooleanType())])
     result = spark.createDataFrame(rows, schema)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hardfit.catalog import Tables
 from hardfit.functions.scoring import age_label, element_columns, hard_class, margin
-from hardfit.operators.error import utc_day
+from hardfit.operators.error import meet_models, utc_day
 from hardfit.plans.fit import LABELLED_DIM
 from hardfit.plans.groups import fit_groups, grouped_training_table
 from hardfit.plans.jobs import outputs, run_sweep
@@ -18,9 +18,6 @@ from hardfit.sources.lines import AGE_FIELDS, AGE_INDEX
 from hardfit.sources.models import current_models, load_models, save_versions
 from hardfit.sources.wide import WIDE_DIM, trainable_wide_rows
 
-PARTS = 256
-"""Parts that the rows are dealt into; every model meets each part in a task of its own."""
-
 MONTHLY_MODEL_PATH = "s3://cohort-models/fits/monthly/data.txt"
 
 
@@ -30,10 +27,8 @@ def model_errors(table: DataFrame, models: DataFrame, d: int, by: str | None = N
     ``table`` holds ``features``, ``y`` and ``cnt`` (how many rows are equal) and, if given, ``by``;
     ``models`` holds ``model`` and ``weights``. Returns model, ``by``, n, wrong and mse.
     """
-    dealt = table.withColumn("part", F.pmod(F.xxhash64("features"), F.lit(PARTS)))
-    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(PARTS - 1).cast("long")))
     p = hard_class(margin(element_columns("features", d), F.col("weights")))
-    off = dealt.join(models.select("model", "weights", parts.alias("part")), "part").select(
+    off = meet_models(table, models.select("model", "weights"), "features").select(
         "model", *([by] if by else []), "cnt", (p - F.col("y")).alias("r")
     )
     n = F.sum("cnt")

@@ -7,12 +7,13 @@ writer that overwrites one folder per batch id, so a retried batch replaces
 its own output instead of adding to it.
 
 Files may arrive in any order, days after newer ones. So positions already
-seen are remembered for good, and no row is ever dropped as late. That state
+seen are remembered for good, and no row is ever dropped as late; only the
+hourly windows have a limit. That state
 grows with the number of lines; long-running streams should keep it on disk
 (``spark.sql.streaming.stateStore.providerClass`` set to the RocksDB provider).
 
-Keyed results that change over time (windows, per-run monitors, running
-sums) are written in update mode as versions per batch; the current result
+Hourly windows are published once, when they can no longer change. Other
+keyed results that change over time (per-run monitors, running sums) are written in update mode as versions per batch; the current result
 is the latest version of each key.
 """
 
@@ -33,6 +34,9 @@ from hardfit.sources.round_log import known_error, report_value
 LATE_LIMIT_SECONDS = 24 * 3600
 """Lines that land more than this after they were written are left out of the windows."""
 
+DISORDER_HOURS = 7 * 24
+"""How long after a newer file an older one may still turn up and count in the windows."""
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -178,38 +182,42 @@ def _scored_finite(stream: DataFrame, weights: Sequence[float], cutoff: int) ->
 
 def stream_error_windows(spark: SparkSession, tables_dir: str,
                          weights: Sequence[float] = DEFAULT_WEIGHTS, cutoff: int = DEFAULT_CUTOFF,
-                         out_dir: str | None = None) -> str:
+                         out_dir: str | None = None, disorder_hours: int = DISORDER_HOURS) -> str:
     """Hourly error by write time, ignoring lines that land more than a day late.
 
-    A window is written again whenever rows for it arrive, so late files
-    correct earlier versions; the latest version of a window counts.
+    Each window is written to ``windows/`` once, when it can no longer change: a day after its end,
+    and ``disorder_hours`` more, in which files may still turn up after newer ones. Lines of files
+    that turn up later than that are left out. Later runs go on where the last one stopped.
     """
     out = _folder(spark, "stream-error-windows", out_dir)
     stream = table_stream(spark, tables_dir, "age_lines")
     lag = F.unix_micros(F.col("landed_at")) - F.unix_micros(F.col("written_at"))
     timely = stream.filter(
         F.col("written_at").isNotNull() & (lag <= F.lit(LATE_LIMIT_SECONDS * 1_000_000))
-    )
-    once = distinct_positions(timely)
-    scored = _scored_finite(once, weights, cutoff)
+    ).withWatermark("written_at", f"{LATE_LIMIT_SECONDS // 3600 + disorder_hours} hours")
+    # Copies of a line share its write time, so positions older than all open windows are forgotten.
+    scored = _scored_finite(distinct_positions(timely, extra=["written_at"]), weights, cutoff)
     windows = scored.groupBy(F.window("written_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("p") != F.col("y"), 1)).alias("wrong")
+        F.count(F.lit(1)).alias("n"), F.sum((F.col("p") != F.col("y")).cast("long")).alias("wrong")
     ).select(F.col("w.start").alias("window_start"), "n", "wrong")
-    _run(windows.writeStream.outputMode("update").foreachBatch(_versioned_writer(f"{out}/windows")),
-         f"{out}/_checkpoint")
+    _run(windows.writeStream.format("parquet").option("path", f"{out}/windows"), f"{out}/_checkpoint")
     return out
 
 
+def error_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Windows of a stream's output folder: the published ones, and those still open as they stand now.
+
+    Columns: window_start, n, wrong, mse, closed.
+    """
+    state = spark.read.format("statestore").load(f"{out}/_checkpoint")
+    still = state.select(F.col("key.window.start").alias("window_start"), "value.count", "value.sum", F.lit(False).alias("closed"))
+    both = spark.read.parquet(f"{out}/windows").withColumn("closed", F.lit(True)).union(still)
+    return both.select("window_start", "n", "wrong", (F.col("wrong") / F.col("n")).alias("mse"), "closed")
+
+
 def stream_error_windows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current hourly windows after the stream has taken in every landed line."""
-    out = stream_error_windows(spark, tables_dir)
-    cur = latest_versions(spark, f"{out}/windows", ["window_start"], ["n", "wrong"])
-    return cur.select(
-        "window_start",
-        F.col("n").cast("bigint"),
-        F.col("wrong").cast("bigint"),
-        (F.col("wrong") / F.col("n")).alias("mse"),
-    )
+    """Hourly windows after the stream has taken in every landed line."""
+    return error_windows(spark, stream_error_windows(spark, tables_dir)).drop("closed")
 
 
 def stream_running_gradient(spark: SparkSession, tables_dir: str,
