@@ -3,26 +3,36 @@
 Every 100-byte window is filed under the smallest hash of the short strings in it. Neighbouring
 windows mostly share that smallest string, the anchor, so about forty windows make one segment,
 and equal text gives equal segments wherever it stands. Segments whose anchor occurs in one
-document only are settled at once. Of the others, equal segments are settled together; only
-where different segments share an anchor, at the edges of copied passages, are single windows
-compared. Repeats within a document are found where it is read.
+document only are settled at once. Of the others, equal segments are settled together. Where
+different segments share an anchor, at the edges of copied passages, they are cut into blocks of
+eight windows, counted from the anchor, so that equal text is cut equally again. The bytes common to
+a block's windows play the anchor's part, and equal blocks are settled together. Only where
+different blocks have these bytes in common are single windows compared. Repeats within a document
+are found where it is read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hardfit.llm.text import Strings, text_chunks
+from hardfit.llm.text import Strings, mix, text_chunks
 from hardfit.session import cut_lineage
 
 LENGTH = 100
 GRAM = 24
 """Bytes of the short strings among which anchors are chosen."""
+BLOCK_LOG = 3
+BLOCK = 1 << BLOCK_LOG
+"""Windows that are compared together before single ones are."""
+CHUNK = 1 << 17
+"""Bytes of text worked on at once, few enough to stay in a processor's cache."""
 LAST = (1 << 63) - 1
 
 
@@ -59,77 +69,146 @@ class Segments:
         self.rows, self.anchors = row[self.starts], self.least[self.starts]
         self.contents = self.strings.hashes(self.starts, self.starts + self.counts + length - 1)
 
-    def windows_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Segment and start of every window of the chosen segments."""
+    @cached_property
+    def anchor_places(self) -> np.ndarray:
+        """Where some window's smallest short string stands."""
+        edge = np.zeros(self.length - self.gram, np.uint64)
+        padded = np.concatenate([edge, np.where(self.whole, self.least, np.uint64(0)), edge])
+        return np.flatnonzero(slide(padded, self.length - self.gram + 1, np.maximum) == self.grams)
+
+    def blocks_of(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The blocks of the chosen segments: rows, starts, counts, and the hashes of what their windows share and span.
+
+        A window's place in a block is its distance from the first occurrence of the anchor in it, so it
+        depends on the window's own bytes only. What a full block shares lies within every one of its windows.
+        """
+        if not len(chosen):
+            return (*(np.empty(0, np.int64),) * 3, *(np.empty(0, np.uint64),) * 2)
         counts = self.counts[chosen]
-        segment = np.repeat(chosen, counts)
-        return segment, self.starts[segment] + np.arange(len(segment)) - np.repeat(np.cumsum(counts) - counts, counts)
+        start, wanted = spread(self.starts[chosen], counts).astype(np.int32), np.repeat(self.anchors[chosen], counts)
+        places = self.anchor_places.astype(np.int32)
+        before = np.zeros(self.windows + 1, np.int32)
+        before[places[places < self.windows] + 1] = 1
+        nth, values = np.cumsum(before, dtype=np.int32)[start], self.grams[places]
+        off = np.flatnonzero(values[nth] != wanted)
+        while len(off):
+            nth[off] += 1
+            off = off[values[nth[off]] != wanted[off]]
+        anchor = places[nth]
+        block = (anchor - start) >> BLOCK_LOG
+        new = np.ones(len(start), bool)
+        new[1:] = (anchor[1:] != anchor[:-1]) | (block[1:] != block[:-1]) | (start[1:] != start[:-1] + 1)
+        ends = np.cumsum(counts)
+        new[ends[:-1]] = True
+        first = np.flatnonzero(new)
+        segment = np.repeat(chosen, np.add.reduceat(new, ends - counts, dtype=np.int64))
+        start, anchor, block = (part[first].astype(np.int64) for part in (start, anchor, block))
+        counts = np.diff(np.append(first, len(new)))
+        latest = anchor - block * BLOCK
+        shared = self.strings.hashes(latest, latest + max(self.length - BLOCK + 1, 1))
+        spanned = self.strings.hashes(start, start + counts + self.length - 1)
+        return self.rows[segment], start, counts, shared, spanned
 
     def repeated_rows(self) -> np.ndarray:
         """Rows in which some anchor occurs twice; only these can repeat a window within themselves."""
         if not self.windows:
             return np.empty(0, np.int64)
-        edge = np.zeros(self.length - self.gram, np.uint64)
-        padded = np.concatenate([edge, np.where(self.whole, self.least, np.uint64(0)), edge])
-        at = np.flatnonzero(slide(padded, self.length - self.gram + 1, np.maximum) == self.grams)
+        at = self.anchor_places
         row = np.searchsorted(self.offsets, at, "right") - 1
         order = np.lexsort((self.grams[at], row))
         row, value = row[order], self.grams[at][order]
         return np.unique(row[1:][(row[1:] == row[:-1]) & (value[1:] == value[:-1])])
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` numbers from each start on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 def _signed(hashes: np.ndarray) -> pa.Array:
     return pa.array(hashes.view(np.int64))
 
 
+PIECES = "anchor long, content long, doc long"
+
+
+def _pieces(anchors: np.ndarray, contents: np.ndarray, docs: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch([_signed(anchors), _signed(contents), docs], ["anchor", "content", "doc"])
+
+
 def find_segments(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, doc) of every segment."""
+    """Every segment: what it is filed under, its content and its document."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, data, offsets in text_chunks(batch.column(1)):
+            for row, data, offsets in text_chunks(batch.column(1), CHUNK):
                 found = Segments(data, offsets, length)
-                doc = batch.column(0).take(pa.array(found.rows + row))
-                yield pa.record_batch([_signed(found.anchors), _signed(found.contents), doc], ["anchor", "content", "doc"])
+                yield _pieces(found.anchors, found.contents, batch.column(0).take(pa.array(found.rows + row)))
 
-    return docs.select("doc", "text").mapInArrow(find, "anchor long, content long, doc long")
+    return docs.select("doc", "text").mapInArrow(find, PIECES)
 
 
-def find_windows(docs: DataFrame, length: int) -> DataFrame:
-    """(anchor, content, doc) of every single window of the segments that ``contents`` lists."""
+def _asked(rows: np.ndarray, contents: np.ndarray, wanted: pa.Array, first: int, count: int) -> np.ndarray:
+    """Places of the contents that their rows ask for; a null asks for none."""
+    lists = wanted.slice(first, count)
+    marks = mix(np.arange(1, count + 1, dtype=np.uint64))  # makes equal contents of two rows different
+    values = lists.flatten().to_numpy().view(np.uint64) + np.repeat(marks, pc.list_value_length(lists).fill_null(0).to_numpy())
+    return np.flatnonzero(np.isin(contents + marks[rows], values))
+
+
+def find_blocks(docs: DataFrame, length: int) -> DataFrame:
+    """Every block of the segments that ``segments`` lists."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            wanted = batch.column(2)
-            for row, data, offsets in text_chunks(batch.column(1)):
+            for row, data, offsets in text_chunks(batch.column(1), CHUNK):
                 found = Segments(data, offsets, length)
-                first, chosen = np.searchsorted(found.rows, np.arange(len(offsets))), []
-                for k, (a, b) in enumerate(zip(first, first[1:], strict=False)):
-                    asked = wanted[row + k].values.to_numpy().view(np.uint64)
-                    chosen.append(a + np.flatnonzero(np.isin(found.contents[a:b], asked)))
-                segment, start = found.windows_of(np.concatenate(chosen).astype(np.int64))
-                doc = batch.column(0).take(pa.array(found.rows[segment] + row))
-                content = found.strings.hashes(start, start + length)
-                yield pa.record_batch([_signed(found.anchors[segment]), _signed(content), doc], ["anchor", "content", "doc"])
+                chosen = _asked(found.rows, found.contents, batch.column(2), row, len(offsets) - 1)
+                rows, _, _, shared, spanned = found.blocks_of(chosen)
+                yield _pieces(shared, spanned, batch.column(0).take(pa.array(rows + row)))
 
-    return docs.select("doc", "text", "contents").mapInArrow(find, "anchor long, content long, doc long")
+    return docs.select("doc", "text", "segments").mapInArrow(find, PIECES)
 
 
-def _later(found: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(doc, content) of what a document before has as well."""
-    return found.join(firsts.filter("first != last").select("anchor", "content", "first"), ["anchor", "content"]).filter("doc > first").select("doc", "content")
+def find_windows(docs: DataFrame, length: int) -> DataFrame:
+    """Every single window of the blocks that ``blocks`` lists, in segments that ``segments`` lists."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column(1), CHUNK):
+                found, count = Segments(data, offsets, length), len(offsets) - 1
+                rows, starts, counts, _, spanned = found.blocks_of(_asked(found.rows, found.contents, batch.column(2), row, count))
+                mine = _asked(rows, spanned, batch.column(3), row, count)
+                start = spread(starts[mine], counts[mine])
+                doc = batch.column(0).take(pa.array(np.repeat(rows[mine], counts[mine]) + row))
+                yield pa.record_batch([_signed(found.strings.hashes(start, start + length)), doc], ["content", "doc"])
 
+    return docs.select("doc", "text", "segments", "blocks").mapInArrow(find, "content long, doc long")
 
-def repeated_contents(docs: DataFrame, length: int) -> DataFrame:
-    """doc and the hashes of its segments and windows that stand in a document before."""
+
+def _settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What of these pieces stands in a document before, and what must be cut smaller to tell.
+
+    The first is (doc, content); the second (doc, contents) lists different pieces under one anchor,
+    each for the first document that has it.
+    """
     ends = F.min("doc").alias("first"), F.max("doc").alias("last")
-    segments = find_segments(docs, length)
-    anchors = cut_lineage(segments.groupBy("anchor").agg(*ends).filter("first != last").select("anchor"))
-    shared = cut_lineage(segments.join(anchors, "anchor"))
+    # Most anchors occur in one document only; leaving these out first keeps the tables small.
+    anchors = cut_lineage(pieces.groupBy("anchor").agg(*ends).filter("first != last").select("anchor"))
+    shared = cut_lineage(pieces.join(anchors, "anchor"))
     firsts = cut_lineage(shared.groupBy("anchor", "content").agg(*ends))
+    later = shared.join(firsts.filter("first != last").select("anchor", "content", "first"), ["anchor", "content"])
     mixed = firsts.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).filter("a != b").select("anchor")
-    asked = firsts.join(mixed, "anchor").groupBy(F.col("first").alias("doc")).agg(F.collect_set("content").alias("contents"))
-    windows = cut_lineage(find_windows(docs.join(asked, "doc"), length))
-    first_windows = cut_lineage(windows.groupBy("anchor", "content").agg(*ends).filter("first != last"))
-    later = _later(shared, firsts).union(_later(windows, first_windows))
+    smaller = firsts.join(mixed, "anchor").groupBy(F.col("first").alias("doc")).agg(F.collect_set("content").alias("contents"))
+    return later.filter("doc > first").select("doc", "content"), smaller
+
+
+def repeated_contents(docs: DataFrame, length: int) -> DataFrame:
+    """doc and the hashes of its segments, blocks and windows that stand in a document before."""
+    segments, smaller = _settle(find_segments(docs, length))
+    docs = docs.join(smaller.withColumnRenamed("contents", "segments"), "doc")
+    blocks, smaller = _settle(find_blocks(docs, length))
+    windows = find_windows(docs.join(smaller.withColumnRenamed("contents", "blocks"), "doc"), length)
+    firsts = windows.groupBy("content").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first != last")
+    windows = windows.join(cut_lineage(firsts.select("content", "first")), "content").filter("doc > first")
+    later = segments.union(blocks).union(windows.select("doc", "content"))
     return later.groupBy("doc").agg(F.collect_set("content").alias("contents"))
 
 
@@ -153,7 +232,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             known = batch.column(len(batch.columns) - 1)
-            for row, data, offsets in text_chunks(batch.column(text)):
+            for row, data, offsets in text_chunks(batch.column(text), CHUNK):
                 gone = removed(data, offsets, known.slice(row, len(offsets) - 1), length)
                 edges = gone.copy()
                 edges[1:] &= ~gone[:-1]
@@ -172,17 +251,19 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def removed(data: np.ndarray, offsets: np.ndarray, known: pa.Array, length: int) -> np.ndarray:
     """Marks bytes within windows that are known from documents before, or repeat within their own."""
-    found = Segments(data, offsets, length)
+    found, rows = Segments(data, offsets, length), len(offsets) - 1
     later = np.zeros(found.windows + 1, np.int32)
-    first = np.searchsorted(found.rows, np.arange(len(offsets)))
-    for k in np.flatnonzero(known.is_valid().to_numpy(zero_copy_only=False)):
-        mine, asked = np.arange(first[k], first[k + 1]), np.sort(known[k].values.to_numpy().view(np.uint64))
-        whole = np.isin(found.contents[mine], asked)
-        later[found.windows_of(mine[whole])[1]] = 1
-        start = found.windows_of(mine[~whole])[1]
-        if len(start):
-            value = found.strings.hashes(start, start + length)
-            later[start[asked[np.minimum(np.searchsorted(asked, value), len(asked) - 1)] == value]] = 1
+    rest = np.ones(len(found.rows), bool)
+    rest[np.isin(found.rows, np.flatnonzero(~known.is_valid().to_numpy(zero_copy_only=False)))] = False
+    whole = _asked(found.rows, found.contents, known, 0, rows)
+    later[spread(found.starts[whole], found.counts[whole])] = 1
+    rest[whole] = False
+    row, starts, counts, _, spanned = found.blocks_of(np.flatnonzero(rest))
+    rest, whole = np.ones(len(row), bool), _asked(row, spanned, known, 0, rows)
+    later[spread(starts[whole], counts[whole])] = 1
+    rest[whole] = False
+    start, row = spread(starts[rest], counts[rest]), np.repeat(row[rest], counts[rest])
+    later[start[_asked(row, found.strings.hashes(start, start + length), known, 0, rows)]] = 1
     for k in found.repeated_rows():
         start = np.arange(offsets[k], offsets[k + 1] - length + 1)
         again = np.ones(len(start), bool)

@@ -29,7 +29,7 @@ LANDMARKS = 400
 """Landmark words at most, half of them from toxic texts."""
 TRAINING_WORDS = 4000
 """Words of toxic and of clean texts the machine is trained on at most."""
-BEGINNINGS = (4, 5, 7)
+BEGINNINGS = (4, 5, 6, 7, 8)
 """Lengths of the word beginnings (in bytes) that are counted to find toxic words."""
 CELLS = 1 << 15
 ROUNDS = 4
@@ -163,7 +163,7 @@ def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def training_words(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
     """Words that mark toxic texts, and words of clean texts, for the machine to tell apart.
 
-    Insults are inflected, so words are counted by their beginnings (and whole). A beginning marks
+    Insults are inflected, so words are counted by their beginnings. A beginning marks
     toxic texts if nine of ten labelled texts with it are toxic, and there are enough of those
     for it not to be chance: more, the more toxic texts there are to find chance matches in.
     """
@@ -185,7 +185,7 @@ def training_words(sample: DataFrame) -> tuple[list[bytes], list[bytes]]:
     words = sample.select("text", "label").mapInArrow(spell, "stem binary, word binary, label int")
     counts = cut_lineage(words.groupBy("stem").agg(
         F.sum("label").alias("toxic"), F.count("*").alias("n"),
-        F.slice(F.collect_set(F.when(F.col("label") == 1, F.col("word"))), 1, 40).alias("toxic_words"), F.min("word").alias("word"),
+        F.slice(F.sort_array(F.collect_set(F.when(F.col("label") == 1, F.col("word")))), 1, 40).alias("toxic_words"), F.min("word").alias("word"),
     ))
     telling = counts.filter((F.col("toxic") >= max(3, toxic_texts**0.3)) & (F.col("toxic") >= 0.9 * F.col("n")))
     telling = telling.select(F.explode("toxic_words").alias("word")).distinct().orderBy(F.xxhash64("word"), "word")
