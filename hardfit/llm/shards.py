@@ -19,8 +19,7 @@ SEED = 20260219
 BLOCK_ROWS = 500_000
 """Rows a shard permutes in one task; a larger shard is permuted in blocks of random rows."""
 STRATUM_ROWS = 500_000_000
-"""Rows dealt out by one draw: NumPy draws exactly below a billion rows. More rows are dealt in
-consecutive draws, which together keep the shard sizes exact."""
+"""Rows of neighbouring partitions that NumPy deals out; it draws below a billion rows only."""
 
 
 def shard_sizes(rows: int, shards: int) -> np.ndarray:
@@ -28,23 +27,48 @@ def shard_sizes(rows: int, shards: int) -> np.ndarray:
     return (rows + shards - 1 - np.arange(shards)) // shards
 
 
+def draw_marked(rng: np.random.Generator, marked: int, others: int, drawn: int) -> int:
+    """How many marked rows are among ``drawn`` rows of all, for tables of any size.
+
+    The chances around the likeliest number follow from each other by exact ratios. What lies
+    further than twelve standard deviations away is rarer than a random double can tell.
+    """
+    rows = marked + others
+    if not rows:
+        return 0
+    likeliest = (drawn + 1) * (marked + 1) // (rows + 2)
+    spread = (drawn * (marked / rows) * (others / rows) * ((rows - drawn) / max(rows - 1, 1))) ** 0.5
+    reach = 40 + int(12 * spread)
+    first, last = max(0, drawn - others, likeliest - reach), min(marked, drawn, likeliest + reach)
+    k = np.arange(first, last, dtype=float)
+    steps = np.log((marked - k) * (drawn - k)) - np.log((k + 1) * (others - drawn + k + 1))
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    chances = np.cumsum(np.exp(logs - logs.max()))
+    return first + int(np.searchsorted(chances, rng.random() * chances[-1], "right"))
+
+
 def communication_matrix(counts: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows to send from each partition (rows) to each shard (columns), drawn at random.
 
-    Each row adds up to its partition's count, each column to its shard's exact size.
+    Each row adds up to its partition's count, each column to its shard's exact size. Neighbouring
+    partitions are drawn together first, then one by one from what they got; the law is the same
+    as for single draws.
     """
     rng, drawn = np.random.default_rng(seed), np.zeros((len(counts), shards), np.int64)
-    first = before = 0
+    left, first = shard_sizes(sum(counts), shards), 0
     while first < len(counts):
-        end, total = first, 0
-        while end < len(counts) and (end == first or total + counts[end] <= STRATUM_ROWS):
+        end, total = first + 1, counts[first]
+        while end < len(counts) and total + counts[end] <= STRATUM_ROWS:
             total += counts[end]
             end += 1
-        left = shard_sizes(before + total, shards) - shard_sizes(before, shards)
-        for k in range(first, end):
-            drawn[k] = rng.multivariate_hypergeometric(left, counts[k])
-            left = left - drawn[k]
-        first, before = end, before + total
+        mine = np.zeros(shards, np.int64)
+        for shard in range(shards):
+            mine[shard] = draw_marked(rng, int(left[shard]), int(left[shard + 1:].sum()), total - int(mine.sum()))
+        left = left - mine
+        for k in range(first, end - 1):
+            drawn[k] = rng.multivariate_hypergeometric(mine, counts[k])
+            mine = mine - drawn[k]
+        drawn[end - 1], first = mine, end
     return drawn
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from math import comb
 
 import numpy as np
 import pytest
 
+from hardfit.llm import shards
 from hardfit.llm.nearest import nearest
 from hardfit.llm.packing import best_fit_decreasing, pack_documents
-from hardfit.llm.shards import communication_matrix, shuffle_into_shards
+from hardfit.llm.shards import communication_matrix, draw_marked, shuffle_into_shards
 
 
 def test_nearest_equals_all_scores(spark):
@@ -37,6 +39,28 @@ def test_shards_are_exact_and_keep_every_row(spark):
     assert communication_matrix([5, 0, 9], 4, 1).sum(1).tolist() == [5, 0, 9]
 
 
+def test_marked_rows_follow_the_exact_law():
+    rng = np.random.default_rng(5)
+    for marked, others, drawn in ((7, 9, 6), (3, 40, 20), (12, 2, 9), (5, 0, 3), (0, 4, 2)):
+        seen = np.bincount([draw_marked(rng, marked, others, drawn) for _ in range(20_000)], minlength=marked + 1)
+        chances = np.array([comb(marked, k) * comb(others, drawn - k) if k <= drawn else 0 for k in range(marked + 1)])
+        assert np.abs(seen / 20_000 - chances / comb(marked + others, drawn)).max() < 0.02
+    many = np.array([draw_marked(rng, 10**12, 23 * 10**12, 10**9) for _ in range(300)])
+    assert abs(many.mean() - 10**9 / 24) < 5 * 6319 / 300**0.5 and 0.8 < many.std() / 6319 < 1.2
+
+
+def test_large_tables_are_dealt_like_small_ones(monkeypatch):
+    """Cells of the matrix vary as much when partitions are drawn in many groups."""
+    cells = {}
+    for rows in (10**6, 450, 100):
+        monkeypatch.setattr(shards, "STRATUM_ROWS", rows)
+        drawn = np.array([communication_matrix([200] * 6, 4, seed) for seed in range(1500)])
+        assert (drawn.sum(1) == 300).all() and (drawn.sum(2) == 200).all()
+        cells[rows] = drawn.std(0)
+    law = (200 * 0.25 * 0.75 * 1000 / 1199) ** 0.5
+    assert all(np.abs(found / law - 1).max() < 0.1 for found in cells.values())
+
+
 def test_best_fit_wastes_little():
     placed = best_fit_decreasing({1024: 3, 700: 4, 324: 4, 500: 2, 24: 1}, 1024)
     assert max(first for *_, first, _ in placed) == 7
