@@ -27,6 +27,9 @@ KINDS = {
 """Patterns in the order in which spans with equal starts are listed. Their possessive forms find
 the same matches as plain ones, in time linear in the text."""
 
+RUN = 32
+"""Matches of a text that are added up together."""
+
 _BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 _DIGITS = "regexp_replace(m.text, '[^0-9]', '')"
 _LUHN = f"""aggregate(transform(sequence(1, length({_DIGITS})),
@@ -62,19 +65,36 @@ def _matches(kind: str) -> Column:
     return F.when(F.size(found) > 0, F.struct(found.alias("found"), F.split("text", KINDS[kind]).alias("gaps"))).alias(kind)
 
 
+def _lengths(kind: str) -> Column:
+    """How far each match's end is from the end of the match before."""
+    return F.expr(f"transform({kind}.found, (x, i) -> length({kind}.gaps[i]) + length(x))")
+
+
+def _run(kind: str) -> str:
+    """The matches of one run."""
+    return f"filter(sequence(run * {RUN}, run * {RUN} + {RUN - 1}), i -> i < size({kind}_lengths))"
+
+
+def _run_starts(kind: str) -> str:
+    """Where every run of RUN matches begins: a text's matches are added up in runs, so that no sum is long."""
+    return f"""
+        aggregate(sequence(0, int((size({kind}_lengths) - 1) div {RUN})), array(0), (starts, run) -> array_append(
+            starts, element_at(starts, -1) + aggregate({_run(kind)}, 0, (sum, i) -> sum + {kind}_lengths[i])))
+    """
+
+
 def _spans(kind: str, *more: str) -> Column:
-    """Spans of the matches that pass the kind's check, with further columns."""
+    """Spans of the matches that pass the kind's check, with further columns.
+
+    The runs are walked through, not looked up by match: Spark would add them up again each time.
+    """
     number = list(KINDS).index(kind)
     fields = "".join(f", {x}" for x in more)
     return F.expr(f"""
-        transform(filter(coalesce(aggregate(
-            sequence(0, size({kind}.found) - 1),
-            cast(array() as array<struct<end: int, text: string, before: string, after: string>>),
-            (done, i) -> array_append(done, named_struct(
-                'end', coalesce(get(done, i - 1).end, 0) + length({kind}.gaps[i]) + length({kind}.found[i]),
-                'text', {kind}.found[i], 'before', right({kind}.gaps[i], 32), 'after', left({kind}.gaps[i + 1], 1)
-            ))
-        ), array()), m -> {CHECKS[kind]}),
+        transform(filter(coalesce(flatten(transform({_run_starts(kind)}, (start, run) -> transform({_run(kind)}, i -> named_struct(
+            'end', start + aggregate(sequence(run * {RUN}, i), 0, (sum, k) -> sum + {kind}_lengths[k]),
+            'text', {kind}.found[i], 'before', right({kind}.gaps[i], 32), 'after', left({kind}.gaps[i + 1], 1)
+        )))), array()), m -> {CHECKS[kind]}),
         m -> named_struct('start', m.end - length(m.text), 'kind', {number}, 'end', m.end{fields}))
     """)
 
@@ -83,7 +103,10 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     """doc_id, ``sure`` spans and ``tokens`` with their votes and features, for every row."""
     marks = [f"'{name}', cast({test} as int)" for name, test in (LABELERS | FEATURES).items()]
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    matched = docs.select("doc_id", text).select("doc_id", *map(_matches, KINDS))
+    matched = (
+        docs.select("doc_id", text).select("doc_id", *map(_matches, KINDS))
+        .withColumns({f"{kind}_lengths": _lengths(kind) for kind in KINDS})
+    )
     sure = F.array_sort(F.concat(*(_spans(kind) for kind in KINDS if kind != "secret")))
     return matched.select("doc_id", sure.alias("sure"), _spans("secret", *marks).alias("tokens"))
 

@@ -46,6 +46,14 @@ def test_fixed_forms_equal_plain_patterns(spark):
     assert {r[0]: r[1] for r in find_private(docs).select("doc_id", span_text("sure")).collect()} == want
 
 
+def test_a_text_with_very_many_matches(spark):
+    """Takes seconds; going back to the start of the text for each match would take hours."""
+    line = "é key=0123456789abcdef0123 10.0.0.1 a@b.de\n"  # made up for the test
+    docs = spark.createDataFrame([(1, line * 50_000)] * 2, "doc_id long, text string")
+    found = find_private(docs).selectExpr("size(sure)", "sure[99999].start", "size(filter(spans, s -> s.kind = 4))")
+    assert list(map(tuple, found.collect())) == [(100_000, 50_000 * len(line) - 7, 50_000)] * 2
+
+
 def test_secrets_are_told_from_long_words(spark):
     rng = random.Random(2)
     code = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
@@ -87,6 +95,28 @@ def test_leaks_equal_all_alignments(spark):
     assert {(r[0], r[1]): r[2] for r in find_leaks(*tables).collect()} == want
 
 
+def test_long_items_are_judged_as_a_whole(spark):
+    """Parts of an item do not count as the item, wherever its copied words stand."""
+    rng = random.Random(3)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    items = {n: [word() for _ in range(n)] for n in (100, 129, 700, 9000)}
+    docs, want = {}, {}
+    for n, item in items.items():
+        for share in (0.28, 0.48, 0.52, 1):
+            for spread in (False, True):
+                kept = set(rng.sample(range(n), round(share * n)) if spread else range(n - round(share * n), n))
+                docs[len(docs)] = [word() for _ in range(5)] + [w if k in kept else "other" for k, w in enumerate(item)]
+                if share > 0.5:
+                    want[len(docs) - 1, n] = (len(kept), n)
+    docs[len(docs)] = items[700][:360]
+    want[len(docs) - 1, 700] = (360, 700)
+    tables = [[(k, " ".join(v)) for k, v in x.items()] for x in (docs, items)]
+    found = find_leaks(
+        spark.createDataFrame(tables[0] * 2, "doc_id long, text string"), spark.createDataFrame(tables[1] * 2, "item_id long, text string")
+    )
+    assert {(r[0], r[1]): (r[2], r[3]) for r in found.collect()} == want
+
+
 def accuracy(scored, labels, score, at, folds, fold):
     test = scored.join(labels, "doc_id").filter(held_out("doc_id", folds, fold))
     return test.agg(F.avg(((F.col(score) >= at).cast("int") == F.col("label")).cast("double"))).first()[0]
