@@ -103,12 +103,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     ignored. Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id.
     Vectors that are null, hold a null, or have a null id take no part; a query meets vectors of
     its own length only. Scores must fit 64 bits. Queries with fewer than ``k`` partners return
-    all of them.
+    all of them. Repeated rows count once. An id with several vectors is found by each of them and
+    asks with the smallest. Empty tables give an empty result.
     """
-    width = F.size("vector")
+    width = F.size("vector").alias("width")
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull())
-    vectors = cut_lineage(vectors.filter(usable).select("vec_id", "vector", width.alias("width")))
-    queries = queries.filter(usable).select(F.col("vec_id").alias("query_id"), "vector", width.alias("width"))
+    vectors = cut_lineage(vectors.filter(usable).select("vec_id", "vector", width).distinct())
+    queries = queries.filter(usable).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector")).select("*", width)
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     shard = lambda name: F.pmod(F.xxhash64(name), F.lit(shards))
     vectors = vectors.withColumn("shard", shard("vec_id"))
@@ -127,13 +128,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     reached = own.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).cast("double").alias("least"))
     blocks = max(1, -(-queries.count() // QUERY_ROWS))
     others = (
-        queries.dropDuplicates(["query_id"]).join(reached, "query_id", "left")
+        queries.join(reached, "query_id", "left")
         .withColumn("block", F.pmod(F.xxhash64("query_id", F.lit(1)), F.lit(blocks)))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
         .filter("other != shard").drop("shard").withColumnRenamed("other", "shard")
     )
     copies = vectors.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
-    found = own.union(meet(copies, others, "width", "shard", "block")).distinct()
+    found = own.union(meet(copies, others, "width", "shard", "block"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -8,6 +8,7 @@ from math import comb
 import numpy as np
 import pytest
 
+from hardfit.llm import nearest as search
 from hardfit.llm import shards
 from hardfit.llm.nearest import nearest
 from hardfit.llm.packing import best_fit_decreasing, pack_documents
@@ -28,6 +29,23 @@ def test_nearest_equals_all_scores(spark):
     assert len(got) == 30
 
 
+def test_nearest_over_many_shards_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(search, "SHARD_ROWS", 60)
+    monkeypatch.setattr(search, "QUERY_ROWS", 20)
+    rng = np.random.default_rng(8)
+    rows = [(i, rng.integers(-5, 6, 4).tolist()) for i in range(400)]
+    rows += [(i, rng.integers(-5, 6, 4).tolist()) for i in range(1, 9)]  # second vectors of these ids
+    vectors = spark.createDataFrame(rows + rows[:50] * 9, "vec_id long, vector array<long>")
+    got = {}
+    for r in search.nearest(vectors, vectors.filter("vec_id % 10 = 0"), 6).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    for q, found in got.items():
+        scores = sorted((-int(np.dot(rows[q][1], v)), i) for i, v in rows if i != q)
+        assert found == [(-s, i) for s, i in scores[:6]]
+    assert len(got) == 40
+    assert search.nearest(vectors.limit(0), vectors.limit(0), 6).count() == 0
+
+
 def test_shards_are_exact_and_keep_every_row(spark):
     docs = spark.range(0, 1003, 1, 7).selectExpr("if(id % 50 = 0, null, id) as doc_id", "'x' as shard")
     placed = shuffle_into_shards(docs, 10).toPandas()
