@@ -81,6 +81,13 @@ def test_long_lines_and_redeliveries(spark):
     assert sorted(r["age"] for r in rows) == [20.0, 33.0]
 
 
+def test_reading_tasks_hold_no_table_of_positions(spark):
+    rows = ingest_age_lines(raw(spark, ["1,0,33,1,0,2,1"]))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    merged, read = plan.split("Exchange hashpartitioning(src")
+    assert "HashAggregate" in merged and "Aggregate" not in read
+
+
 def test_export_round_trip(spark):
     lines = ["1,0,33,1,0,2,1", "1,1,2.5e1,0,1,0,0", "1,1,-0.0,1,1,1,0", "1,0,0.5,0,0,1,1e-7"]
     rows = ingest_age_lines(raw(spark, lines))
