@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +233,41 @@ def meet_models(rows: DataFrame, models: DataFrame, deal_by: str) -> DataFrame:
     return dealt.join(models.withColumn("_part", parts), "_part").drop("_part")
 
 
+GRID = (64, 4)
+"""Parts of the feature vectors and of the models; each pair of parts is compared in one call."""
+
+
+def _count_wrong(vectors: DataFrame, models: DataFrame) -> DataFrame:
+    """weights, cutoff, n and wrong of every model (weights, cutoff) over each part of the vectors.
+
+    Vectors and models are dealt over the two sides of a grid, so no task holds all of either.
+    Margins are added in index order.
+    """
+    def count(vectors: pa.Table, models: pa.Table) -> pa.Table:
+        xs = vectors["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, AGE_FIELDS).T.copy()
+        counts = vectors["cnt"].to_numpy()
+        wrong = []
+        with np.errstate(all="ignore"):
+            for weights, cutoff in zip(models["weights"].to_pylist(), models["cutoff"].to_pylist(), strict=True):
+                total = weights[0] * xs[0]
+                for w, x in zip(weights[1:], xs[1:], strict=True):
+                    total += w * x
+                wrong.append(int(counts[(total >= 0) != (xs[AGE_INDEX] >= cutoff)].sum()))
+        n = pa.array([int(counts.sum())] * len(wrong), pa.int64())
+        return models.select(["weights", "cutoff"]).append_column("n", n).append_column("wrong", pa.array(wrong, pa.int64()))
+
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint")))
+
+    across, down = GRID
+    left = vectors.withColumns({"_across": F.pmod(F.xxhash64("features"), F.lit(across)), "_down": every(down)})
+    right = models.withColumns({"_down": F.pmod(F.xxhash64("weights", "cutoff"), F.lit(down)), "_across": every(across)})
+    cell = ["_across", "_down"]
+    schema = f"weights array<double>, cutoff {models.schema['cutoff'].dataType.simpleString()}, n bigint, wrong bigint"
+    cells = [side.repartition(across * down, *cell).groupBy(*cell) for side in (left, right)]
+    return cells[0].cogroup(cells[1]).applyInArrow(count, schema)
+
+
 def evaluate_many(rows: DataFrame, models: DataFrame) -> DataFrame:
     """``models`` (weights, cutoff and any other columns) with n, wrong and mse over the same rows.
 
@@ -241,13 +278,8 @@ def evaluate_many(rows: DataFrame, models: DataFrame) -> DataFrame:
     from hardfit.plans.training import training_table
 
     vectors = training_table(rows, AGE_FIELDS, label=None)
-    distinct = models.select("weights", "cutoff").distinct()
-    p = hard_class(margin(element_columns("features", AGE_FIELDS), F.col("weights")))
-    y = age_label(F.col("features").getItem(AGE_INDEX), F.col("cutoff"))
-    counts = meet_models(vectors, distinct, "features").groupBy("weights", "cutoff").agg(
-        F.sum("cnt").alias("n"),
-        F.sum(F.when(p != y, F.col("cnt")).otherwise(F.lit(0))).alias("wrong"),
-    )
+    distinct = models.select("weights", "cutoff").filter("cutoff is not null").distinct()
+    counts = _count_wrong(vectors, distinct).groupBy("weights", "cutoff").agg(F.sum("n").alias("n"), F.sum("wrong").alias("wrong"))
     return models.join(counts, ["weights", "cutoff"], "left").withColumns({
         "n": F.coalesce("n", F.lit(0)).cast("bigint"),
         "wrong": F.coalesce("wrong", F.lit(0)).cast("bigint"),

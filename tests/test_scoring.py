@@ -69,6 +69,19 @@ def test_many_models_over_few_and_no_rows(spark):
     assert sorted(map(tuple, none.collect())) == [(k, 0, 0, None) for k in (1, 2, 3, 4)]
 
 
+def test_models_meet_blocks_of_rows(spark):
+    rows = spark.range(500).selectExpr("transform(sequence(0, 6), j -> double(pmod(hash(id, j), 9) - 4)) AS features")
+    models = spark.range(40).selectExpr(
+        "id AS model_id", "transform(sequence(0, 6), j -> double(pmod(hash(j, id), 7) - 3)) AS weights", "int(id % 5 - 2) AS cutoff"
+    )
+    got = evaluate_many(rows, models)
+    assert "FlatMapCoGroupsInArrow" in got._jdf.queryExecution().executedPlan().toString()
+    xs = [r["features"] for r in rows.collect()]
+    for m in got.collect():
+        wrong = sum((sum(w * v for w, v in zip(m["weights"], x)) >= 0) != (x[2] >= m["cutoff"]) for x in xs)
+        assert (m["n"], m["wrong"]) == (500, wrong)
+
+
 def test_scores_by_stored_model(spark, sf001):
     store = load_models(spark.read.parquet(f"{sf001}/model_store.parquet"))
     seven = store.filter("valid and dim = 7").orderBy("model_id").first()
