@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hardfit.llm.graph import components
@@ -174,21 +174,31 @@ def links_within(groups: DataFrame, percent: int) -> DataFrame:
     The set with the least excess, the hub, is alike to every set whose excess it makes up for. All
     pairs without a shared change that are alike are connected through it. What remains are pairs
     with a set beyond the hub's reach; they share a number of changes that follows from their
-    excesses. So of the other set all changes but that many, less one, are looked up: mostly its
-    own tokens, which few sets have.
+    excesses. So of each set that many changes, less one, are not looked up: those that most sets of
+    the group share. Pairs that center and hub connect already are left out.
     """
-    hubs = groups.groupBy("center").agg(F.min(F.struct("excess", "node")).alias("hub"))
+    hubs = groups.groupBy("center").agg(F.min(F.struct("excess", "node", "near")).alias("hub"))
     groups = cut_lineage(groups.join(hubs, "center"))
     reached = F.col("excess") + F.col("hub.excess") <= 0
     direct = groups.filter("near").select(F.col("node").alias("a"), F.col("center").alias("b"))
     to_hub = groups.filter(reached).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
 
     worth = 2 * (100 + percent)
-    least = F.ceil((F.greatest("excess", 1 - F.col("hub.excess")) + F.col("excess")) / worth)
-    looked_up = F.greatest(F.col("n_changes") - least + 1, F.lit(0)).cast("int")
-    far = groups.filter(~reached).select("center", F.col("node").alias("a"), F.col("excess").alias("excess_a"), F.explode("changes").alias("token"))
-    others = groups.select("center", F.col("node").alias("b"), "excess", F.explode(F.slice("changes", F.lit(1), looked_up)).alias("token"))
-    pairs = cut_lineage(far.join(others, ["center", "token"]).filter("a != b and excess_a >= excess").select("a", "b").distinct())
+    changes = groups.select(
+        "center", "node", "excess", (~reached).alias("far"), (F.col("near") | reached & F.col("hub.near")).alias("tied"),
+        F.ceil((F.col("excess") + F.col("hub.excess")) / worth).alias("least_far"),
+        F.ceil((F.greatest("excess", 1 - F.col("hub.excess")) + F.col("excess")) / worth).alias("least"),
+        F.explode("changes").alias("token"),
+    )
+    common = changes.groupBy("center", "token").agg(F.count("*").alias("sets")).filter("sets > 1")
+    usual_first = Window.partitionBy("center", "node").orderBy(F.desc("sets"), "token")
+    shared = cut_lineage(changes.join(common, ["center", "token"]).withColumn("nth", F.row_number().over(usual_first)))
+    far = shared.filter("far and nth >= least_far").select(
+        "center", "token", F.col("node").alias("a"), F.col("excess").alias("excess_a"), F.col("tied").alias("tied_a")
+    )
+    others = shared.filter("nth >= least").select("center", "token", F.col("node").alias("b"), "excess", "tied")
+    met = far.join(others, ["center", "token"]).filter("a != b and excess_a >= excess and not (tied_a and tied)")
+    pairs = cut_lineage(met.select("a", "b").distinct())
     left = groups.select(F.col("node").alias("a"), F.col("changes").alias("left"), F.col("excess").alias("excess_a"))
     right = groups.select(F.col("node").alias("b"), F.col("changes").alias("right"), F.col("excess").alias("excess_b"))
     alike = F.col("excess_a") + F.col("excess_b") <= worth * F.size(F.array_intersect("left", "right"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from hardfit.llm import similar
 from hardfit.llm.lineruns import drop_repeated_lines
 from hardfit.llm.repeats import drop_repeated_strings
 from hardfit.llm.similar import similar_documents
@@ -122,3 +123,22 @@ def test_repeated_strings_equal_a_scan(spark, texts):
         want[i, bytes(c for c, g in zip(data, gone, strict=True) if not g), len(data), sum(gone), spans] += 1
     got = drop_repeated_strings(table(spark, rows)).select("doc_id", "kept", "n_bytes", "n_removed", "n_spans").collect()
     assert Counter((r[0], bytes(r[1]), *r[2:]) for r in got) == want
+
+
+def test_sets_do_not_meet_by_the_usual_changes_of_their_group(spark, monkeypatch):
+    # Invented sets of 100 tokens: each has three changes that all share and forty of its own.
+    members = [(i, 0, [1, 2, 3, *range(100 * i, 100 * i + 40)], 43, 185 * 43 - 1500, False) for i in range(1, 41)]
+    groups = spark.createDataFrame(
+        [(0, 0, [], 0, -1500, True), *members],
+        "node long, center long, changes array<long>, n_changes int, excess long, near boolean",
+    )
+    compared = []
+
+    def cut(df):
+        if df.columns == ["a", "b"]:
+            compared.append(df.count())
+        return df
+
+    monkeypatch.setattr(similar, "cut_lineage", cut)
+    assert similar.links_within(groups, 85).isEmpty()
+    assert compared == [0]
