@@ -40,6 +40,9 @@ RAW_COLUMNS = ["src", "byte_offset", "line", "written_at", "landed_at"]
 
 KEY = ["src", "byte_offset"]
 
+PART_ROWS = 500_000
+"""Most rows, on average, that one task looks through for copies."""
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """Read one Parquet table."""
@@ -93,15 +96,17 @@ def malformed_file_lines(spark: SparkSession, paths: list[str], d: int) -> DataF
     )
 
 
-def _deduplicate(df: DataFrame) -> DataFrame:
-    """One row per file position.
+def _deduplicate(df: DataFrame, raw: DataFrame) -> DataFrame:
+    """One row per file position; ``df`` holds rows of ``raw``.
 
     Few lines have copies, so looking for them before the shuffle would only fill the memory of
-    the reading tasks. Rows are dealt by position first. The number of parts is given so that Spark
-    does not put small parts together: rows take far more room in memory than in the shuffle.
+    the reading tasks. Rows are dealt by position first. The number of parts follows the number of
+    lines, so a task's memory does not grow with the table; counting a Parquet table reads only its
+    footers. A given number also keeps Spark from putting small parts together: rows take far more
+    room in memory than in the shuffle.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *KEY).dropDuplicates(KEY)
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-raw.count() // PART_ROWS)), *KEY).dropDuplicates(KEY)
 
 
 SKIP = "skip"
@@ -139,7 +144,7 @@ def _valid_values(raw: DataFrame, d: int, on_malformed: str = SKIP) -> DataFrame
     rows = raw.filter(keep_valid(d, on_malformed)).select(
         "src", "byte_offset", *values, "written_at", "landed_at"
     )
-    return _deduplicate(rows)
+    return _deduplicate(rows, raw)
 
 
 def ingest_age_lines(raw: DataFrame, on_malformed: str = SKIP) -> DataFrame:
@@ -190,7 +195,7 @@ def malformed_lines(raw: DataFrame, d: int) -> DataFrame:
     bad = raw.filter(~valid_line(F.col("line"), d)).select(
         "src", "byte_offset", "line", malformed_reason(F.col("line"), d).alias("reason")
     )
-    return _deduplicate(bad)
+    return _deduplicate(bad, raw)
 
 
 def quarantine_malformed_lines(age_raw: DataFrame, labelled_raw: DataFrame) -> DataFrame:
@@ -219,7 +224,7 @@ def strict_validate_sources(raw: DataFrame, files: DataFrame | None = None) -> D
         valid_line(F.col("line"), AGE_FIELDS).alias("valid"),
         all_finite(leading_fields(F.col("line"), AGE_FIELDS)).alias("finite"),
     )
-    totals = _deduplicate(checked).agg(
+    totals = _deduplicate(checked, chosen).agg(
         F.count(F.when(~F.col("valid"), 1)).alias("malformed"),
         F.count_distinct("src").alias("files"),
         F.count(F.lit(1)).alias("n"),
