@@ -6,11 +6,12 @@ import datetime as dt
 
 import pytest
 
-from hardfit.operators import error
+from hardfit.operators import error, score
 from hardfit.sources import lines
 
 JOBS = [
     error.confusion_counts_job,
+    score.derive_age_label_job,
 ]
 
 
