@@ -12,6 +12,7 @@ from hardfit.sources import lines
 JOBS = [
     error.confusion_counts_job,
     score.derive_age_label_job,
+    error.evaluate_error_job,
 ]
 
 
