@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 
 from hardfit.operators import error, score
+from hardfit.plans import jobs
 from hardfit.sources import lines
 
 JOBS = [
     error.confusion_counts_job,
     score.derive_age_label_job,
     error.evaluate_error_job,
+    jobs.export_age_rows_text_job,
 ]
 
 
