@@ -15,6 +15,7 @@ JOBS = [
     score.derive_age_label_job,
     error.evaluate_error_job,
     jobs.export_age_rows_text_job,
+    error.gradient_job,
 ]
 
 
