@@ -16,6 +16,7 @@ JOBS = [
     error.evaluate_error_job,
     jobs.export_age_rows_text_job,
     error.gradient_job,
+    error.gradient_step_job,
 ]
 
 
