@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from hardfit.operators import error, score
+from hardfit.operators import error, profile, score
 from hardfit.plans import jobs
 from hardfit.sources import lines
 
@@ -17,6 +17,7 @@ JOBS = [
     jobs.export_age_rows_text_job,
     error.gradient_job,
     error.gradient_step_job,
+    profile.label_balance_by_cutoff_job,
 ]
 
 
