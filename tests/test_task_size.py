@@ -18,6 +18,7 @@ JOBS = [
     error.gradient_job,
     error.gradient_step_job,
     profile.label_balance_by_cutoff_job,
+    score.predict_class_job,
 ]
 
 
