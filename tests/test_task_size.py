@@ -19,6 +19,7 @@ JOBS = [
     error.gradient_step_job,
     profile.label_balance_by_cutoff_job,
     score.predict_class_job,
+    score.residuals_job,
 ]
 
 
