@@ -20,6 +20,7 @@ JOBS = [
     profile.label_balance_by_cutoff_job,
     score.predict_class_job,
     score.residuals_job,
+    score.score_margin_job,
 ]
 
 
