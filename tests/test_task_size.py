@@ -21,6 +21,7 @@ JOBS = [
     score.predict_class_job,
     score.residuals_job,
     score.score_margin_job,
+    score.score_probability_job,
 ]
 
 
