@@ -22,6 +22,7 @@ JOBS = [
     score.residuals_job,
     score.score_margin_job,
     score.score_probability_job,
+    error.error_by_source_job,
 ]
 
 
