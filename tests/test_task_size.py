@@ -23,6 +23,7 @@ JOBS = [
     score.score_margin_job,
     score.score_probability_job,
     error.error_by_source_job,
+    score.score_models_job,
 ]
 
 
