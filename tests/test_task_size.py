@@ -24,6 +24,7 @@ JOBS = [
     score.score_probability_job,
     error.error_by_source_job,
     score.score_models_job,
+    jobs.ingest_age_lines_job,
 ]
 
 
