@@ -25,6 +25,7 @@ JOBS = [
     error.error_by_source_job,
     score.score_models_job,
     jobs.ingest_age_lines_job,
+    error.error_by_day_job,
 ]
 
 
