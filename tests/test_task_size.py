@@ -26,6 +26,7 @@ JOBS = [
     score.score_models_job,
     jobs.ingest_age_lines_job,
     error.error_by_day_job,
+    jobs.resume_cutoff_sweep_job,
 ]
 
 
