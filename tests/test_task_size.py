@@ -27,6 +27,7 @@ JOBS = [
     jobs.ingest_age_lines_job,
     error.error_by_day_job,
     jobs.resume_cutoff_sweep_job,
+    profile.age_histogram_job,
 ]
 
 
