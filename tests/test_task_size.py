@@ -28,6 +28,7 @@ JOBS = [
     error.error_by_day_job,
     jobs.resume_cutoff_sweep_job,
     profile.age_histogram_job,
+    profile.feature_profile_job,
 ]
 
 
