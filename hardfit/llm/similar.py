@@ -29,8 +29,11 @@ WIDTH = 5
 PERCENT = 80
 MINIMA = 8
 """Minimum hashes that look for similar sets when groups are formed."""
-CELL_BITS = 16
-"""Tokens are counted by this many bits of their hash; the counts only order tokens."""
+CELL_BITS = 19
+"""Tokens are counted by this many bits of their hash; the counts only order tokens.
+
+With fewer bits, the many tokens that share a count hide which of them are rare.
+"""
 
 
 def _token_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -55,9 +58,9 @@ def token_counts(texts: DataFrame, width: int) -> np.ndarray:
         cells = np.flatnonzero(total)
         yield pa.record_batch([pa.array(cells.astype(np.int32)), pa.array(total[cells])], ["cell", "n"])
 
-    rows = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n")).toPandas().to_numpy()
+    rows = texts.mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(1 << CELL_BITS, np.int64)
-    counts[rows[:, 0].astype(np.int64)] = rows[:, 1]
+    counts[rows["cell"].to_numpy()] = rows["n"].to_numpy()
     return counts
 
 
@@ -225,6 +228,21 @@ def _may_reach(least: str, most: str, percent: int) -> Column:
     return (low <= high + 1e-6) & (F.col("common") > F.least(rest(low), rest(high)) - 1e-6)
 
 
+def shared_first_tokens(matrix: DataFrame, percent: int) -> DataFrame:
+    """a, n_a, root_a and group for each first token that set ``a`` shares with a later group.
+
+    Only members that have the token count for the group: it is left out where they are all too
+    large or too small to be alike to ``a``, or all connected with it already.
+    """
+    unions = matrix.groupBy("token", "group").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("root").alias("root_a"))
+    fits = (percent * F.col("least") <= 100 * F.col("n_a")) & (percent * F.col("n_a") <= 100 * F.col("most"))
+    apart = (F.col("low") != F.col("root_a")) | (F.col("high") != F.col("root_a"))
+    return asked.join(unions, "token").filter("group_a < group").filter(fits & apart).select("a", "n_a", "root_a", "group")
+
+
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id for every row of ``docs`` (doc_id, text).
 
@@ -255,9 +273,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     matrix = cut_lineage(tokens.join(shared, "token").distinct().join(places, "node"))
 
     # The bound: a group's union must hold enough of the set's first tokens. Then open the group.
-    unions = matrix.select("token", "group").distinct()
-    asked = matrix.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("group_a"), F.col("root").alias("root_a"))
-    common = asked.join(unions, "token").filter("group_a < group").groupBy("a", "n_a", "root_a", "group").agg(F.count("*").alias("common"))
+    common = shared_first_tokens(matrix, percent).groupBy("a", "n_a", "root_a", "group").agg(F.count("*").alias("common"))
     members = matrix.select("group", "node", "n", "root").distinct()
     sizes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     opened = common.join(sizes, "group").filter(_may_reach("least", "most", percent))

@@ -142,3 +142,11 @@ def test_sets_do_not_meet_by_the_usual_changes_of_their_group(spark, monkeypatch
     monkeypatch.setattr(similar, "cut_lineage", cut)
     assert similar.links_within(groups, 85).isEmpty()
     assert compared == [0]
+
+
+def test_groups_meet_only_by_tokens_of_sets_that_may_link(spark):
+    # Made-up sets that all have token 7: a larger one, one connected already, and one that may link with the first.
+    rows = [(7, 1, 100, 1, 1), (7, 2, 300, 2, 2), (7, 3, 100, 3, 1), (7, 4, 90, 4, 4), (8, 4, 90, 4, 4)]
+    matrix = spark.createDataFrame(rows, "token long, node long, n long, group long, root long")
+    found = similar.shared_first_tokens(matrix, 85).select("a", "group").collect()
+    assert sorted(map(tuple, found)) == [(1, 4), (3, 4)]
