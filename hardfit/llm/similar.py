@@ -5,8 +5,8 @@ minimum hashes with it. Within a group, sets are told apart by what they add to
 what they lack of it. Each group keeps the union of its members' first tokens, in an order fixed for
 all sets. Two sets with a similarity of ``percent`` share a part of their first tokens that follows
 from their sizes. So a set can only resemble a member of another group if the group's union holds
-that many of the set's first tokens; only groups that reach this bound are opened and compared
-member by member.
+that many of the set's first tokens. Only groups that reach this bound are visited: the set is told
+apart from their center as well, and meets only members that differ from it in like ways.
 
 The order puts tokens that are rare in the whole corpus first: passages that many documents share
 meet nobody.
@@ -125,17 +125,23 @@ def _place() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two token arrays reach the similarity, in whole numbers."""
-    common = F.size(F.array_intersect(a, b))
-    return 100 * common >= percent * (F.size(a) + F.size(b) - common)
+def _differences(stars: DataFrame, tokens: DataFrame) -> DataFrame:
+    """node, center, n, n_model and changes of each (node, center): the tokens that only one of both has, the set's own first."""
+    centers = tokens.select(F.col("node").alias("center"), F.col("tokens").alias("model"))
+    lacking = F.transform(F.array_except("model", "tokens"), lambda t: F.struct(F.xxhash64(t, "node").alias("order"), t.alias("token")))
+    return stars.join(tokens, "node").join(centers, "center").select(
+        "node", "center", F.size("tokens").alias("n"), F.size("model").alias("n_model"),
+        F.concat(F.array_except("tokens", "model"), F.array_sort(lacking)["token"]).alias("changes"),
+    )
 
 
-def _check(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are alike."""
-    left = tokens.select(F.col("node").alias("a"), F.col("tokens").alias("left"))
-    right = tokens.select(F.col("node").alias("b"), F.col("tokens").alias("right"))
-    return pairs.join(left, "a").join(right, "b").filter(_alike("left", "right", percent)).select("a", "b")
+def _weighed(found: DataFrame, percent: int) -> DataFrame:
+    """node, center, changes, n_changes, excess and near; see ``group_sets``."""
+    more, less, n_changes = 100 + percent, 100 - percent, F.size("changes")
+    return found.select(
+        "node", "center", "changes", n_changes.alias("n_changes"), (more * n_changes - less * F.col("n")).cast("long").alias("excess"),
+        (more * n_changes <= less * (F.col("n") + F.col("n_model"))).alias("near"),
+    )
 
 
 def group_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -154,31 +160,24 @@ def group_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     named = stars.select("node").union(stars.select("center")).distinct().join(sets, "node")
     tokens = cut_lineage(_tokens_of(docs, named, width))
 
-    centers = tokens.select(F.col("node").alias("center"), F.col("tokens").alias("model"))
-    lacking = F.transform(F.array_except("model", "tokens"), lambda t: F.struct(F.xxhash64(t, "node").alias("order"), t.alias("token")))
-    found = stars.join(tokens, "node").join(centers, "center").select(
-        "node", "center", F.size("tokens").alias("n"), F.size("model").alias("n_model"),
-        F.concat(F.array_except("tokens", "model"), F.array_sort(lacking)["token"]).alias("changes"),
-    )
+    found = _differences(stars, tokens)
     members = cut_lineage(found.filter(2 * F.size("changes") <= F.col("n") + F.col("n_model")))
     own = members.select(F.col("center").alias("node"), F.col("n_model").alias("n")).distinct().join(members.select("node"), "node", "left_anti")
     alone = own.select("node", F.col("node").alias("center"), "n", F.col("n").alias("n_model"), F.array().cast("array<long>").alias("changes"))
-    more, less = 100 + percent, 100 - percent
-    n_changes = F.size("changes")
-    return members.union(alone).select(
-        "node", "center", "changes", n_changes.alias("n_changes"), (more * n_changes - less * F.col("n")).cast("long").alias("excess"),
-        (more * n_changes <= less * (F.col("n") + F.col("n_model"))).alias("near"),
-    )
+    return _weighed(members.union(alone), percent)
 
 
-def links_within(groups: DataFrame, percent: int) -> DataFrame:
+def links_within(groups: DataFrame, percent: int, differ: tuple[str, ...] = ("node",)) -> DataFrame:
     """Links (a, b) that connect all sets of a group that similar pairs within it connect.
 
     The set with the least excess, the hub, is alike to every set whose excess it makes up for. All
     pairs without a shared change that are alike are connected through it. What remains are pairs
     with a set beyond the hub's reach; they share a number of changes that follows from their
     excesses. So of each set that many changes, less one, are not looked up: those that most sets of
-    the group share. Pairs that center and hub connect already are left out.
+    the group share. Pairs that center and hub connect already are left out, and so are pairs whose
+    numbers of changes are too unlike, or that share too few of the changes looked up.
+
+    Only pairs that differ in all columns of ``differ`` are asked for.
     """
     hubs = groups.groupBy("center").agg(F.min(F.struct("excess", "node", "near")).alias("hub"))
     groups = cut_lineage(groups.join(hubs, "center"))
@@ -191,25 +190,41 @@ def links_within(groups: DataFrame, percent: int) -> DataFrame:
         "center", "node", "excess", (~reached).alias("far"), (F.col("near") | reached & F.col("hub.near")).alias("tied"),
         F.ceil((F.col("excess") + F.col("hub.excess")) / worth).alias("least_far"),
         F.ceil((F.greatest("excess", 1 - F.col("hub.excess")) + F.col("excess")) / worth).alias("least"),
-        F.explode("changes").alias("token"),
+        (worth * F.col("n_changes") - F.col("excess")).alias("reach"), F.struct(*differ).alias("who"), F.explode("changes").alias("token"),
     )
     common = changes.groupBy("center", "token").agg(F.count("*").alias("sets")).filter("sets > 1")
     usual_first = Window.partitionBy("center", "node").orderBy(F.desc("sets"), "token")
     shared = cut_lineage(changes.join(common, ["center", "token"]).withColumn("nth", F.row_number().over(usual_first)))
+    name = F.struct("center", "node")  # a set may visit several centers
     far = shared.filter("far and nth >= least_far").select(
-        "center", "token", F.col("node").alias("a"), F.col("excess").alias("excess_a"), F.col("tied").alias("tied_a")
+        "center", "token", name.alias("a"), F.col("excess").alias("excess_a"), F.col("reach").alias("reach_a"),
+        F.col("tied").alias("tied_a"), F.col("who").alias("who_a"), "least_far",
     )
-    others = shared.filter("nth >= least").select("center", "token", F.col("node").alias("b"), "excess", "tied")
+    others = shared.filter("nth >= least").select("center", "token", name.alias("b"), "excess", "reach", "tied", "who", "least")
     met = far.join(others, ["center", "token"]).filter("a != b and excess_a >= excess and not (tied_a and tied)")
-    pairs = cut_lineage(met.select("a", "b").distinct())
-    left = groups.select(F.col("node").alias("a"), F.col("changes").alias("left"), F.col("excess").alias("excess_a"))
-    right = groups.select(F.col("node").alias("b"), F.col("changes").alias("right"), F.col("excess").alias("excess_b"))
+    met = met.filter("excess_a <= reach and excess <= reach_a").filter(" and ".join(f"who_a.{c} != who.{c}" for c in differ))
+    enough = F.ceil((F.col("excess_a") + F.col("excess")) / worth) - F.greatest("least_far", "least") + 1
+    counted = met.groupBy("a", "b", enough.alias("enough")).agg(F.count("*").alias("common"))
+    pairs = cut_lineage(counted.filter("common >= enough").select("a", "b"))
+    left = groups.select(name.alias("a"), F.col("changes").alias("left"), F.col("excess").alias("excess_a"))
+    right = groups.select(name.alias("b"), F.col("changes").alias("right"), F.col("excess").alias("excess_b"))
     alike = F.col("excess_a") + F.col("excess_b") <= worth * F.size(F.array_intersect("left", "right"))
-    return direct.union(to_hub).union(pairs.join(left, "a").join(right, "b").filter(alike).select("a", "b")).filter("a != b")
+    found = pairs.join(left, "a").join(right, "b").filter(alike).select("a.node", "b.node")
+    return direct.union(to_hub).union(found).filter("a != b")
 
 
-def _sizes_fit(percent: int) -> Column:
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def links_of_guests(visits: DataFrame, groups: DataFrame, tokens: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect sets with the groups they visit, for each (node, center) of ``visits``.
+
+    A guest is described by its changes from the center, as members are. It stays only if it is alike to
+    the center or some member lies as far out, so a set meets a few members of a large group, not all.
+    """
+    reach = groups.groupBy("center").agg(F.max(2 * (100 + percent) * F.col("n_changes") - F.col("excess")).alias("reach"))
+    guests = _weighed(_differences(visits, tokens), percent).join(reach, "center", "left").filter("near or excess <= reach").drop("reach")
+    guests = cut_lineage(guests.withColumn("guest", F.lit(True)))
+    hosts = groups.join(guests.select("center").distinct(), "center", "left_semi").withColumn("guest", F.lit(False))
+    both = guests.unionByName(hosts).join(roots, "node")
+    return links_within(both, percent, ("guest", "root"))
 
 
 def _may_reach(least: str, most: str, percent: int) -> Column:
@@ -272,16 +287,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     )
     matrix = cut_lineage(tokens.join(shared, "token").distinct().join(places, "node"))
 
-    # The bound: a group's union must hold enough of the set's first tokens. Then open the group.
+    # The bound: a group's union must hold enough of the set's first tokens. Then visit the group.
     common = shared_first_tokens(matrix, percent).groupBy("a", "n_a", "root_a", "group").agg(F.count("*").alias("common"))
-    members = matrix.select("group", "node", "n", "root").distinct()
-    sizes = members.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    sizes = matrix.groupBy("group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
     opened = common.join(sizes, "group").filter(_may_reach("least", "most", percent))
-    pairs = opened.join(members.withColumnRenamed("n", "n_b"), "group").filter("root_a != root")
-    pairs = pairs.filter(_sizes_fit(percent) & _may_reach("n_b", "n_b", percent))
-    pairs = cut_lineage(pairs.select("a", F.col("node").alias("b")))
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    late = _check(pairs, _tokens_of(docs, wanted.join(sets, "node"), width), percent)
+    visits = cut_lineage(opened.select(F.col("a").alias("node"), F.col("group").alias("center")))
+    wanted = visits.select("node").union(visits.select("center")).distinct()
+    visitors = cut_lineage(_tokens_of(docs, wanted.join(sets, "node"), width))
+    late = cut_lineage(links_of_guests(visits, groups, visitors, places.select("node", "root"), percent))
 
     family = cut_lineage(components(links.union(late)))
     named = sets.join(family, "node", "left").withColumn("root", F.coalesce("root", "node"))

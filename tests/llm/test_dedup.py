@@ -150,3 +150,26 @@ def test_groups_meet_only_by_tokens_of_sets_that_may_link(spark):
     matrix = spark.createDataFrame(rows, "token long, node long, n long, group long, root long")
     found = similar.shared_first_tokens(matrix, 85).select("a", "group").collect()
     assert sorted(map(tuple, found)) == [(1, 4), (3, 4)]
+
+
+def test_sets_meet_few_members_of_a_large_group(spark, monkeypatch):
+    # Made-up variants of one short text. Most pairs share changes, but few are alike.
+    rng = random.Random(7)
+    base = [f"v{k}" for k in range(60)]
+    rows = []
+    for i in range(1000):
+        text = list(base)
+        for _ in range(rng.choice([1, 2, 3, rng.randint(1, 8)])):
+            text[rng.randrange(60)] = f"w{rng.randrange(4000)}"
+        rows.append((i, " ".join(text)))
+    kept, compared = similar.cut_lineage, []
+
+    def cut(df):
+        df = kept(df)
+        if df.columns == ["a", "b"]:
+            compared.append(df.count())
+        return df
+
+    monkeypatch.setattr(similar, "cut_lineage", cut)
+    similar_documents(table(spark, rows), 4, 85)
+    assert compared and max(compared) <= 6 * len(rows)
