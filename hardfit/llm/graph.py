@@ -26,8 +26,15 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "high")
         tied = small.filter("low != root").select(F.col("low").alias("high"), F.col("root").alias("low"))
         new = cut_lineage(tied.union(least.select("high", F.col("root").alias("low"))).distinct())
-        same = F.count("*").alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")
-        if new.agg(*same).first() == links.agg(*same).first():
+        if _all_stars(new):
             root = new.select(F.col("high").alias("node"), F.col("low").alias("root"))
             return root.union(new.select(F.col("low").alias("node"), F.col("low").alias("root"))).distinct()
         links = new
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every ``high`` of distinct links has one ``low``, which is no ``high`` itself."""
+    highs = links.select(F.col("high").alias("node"), F.lit(1).alias("ups"), F.lit(0).alias("root"))
+    lows = links.select(F.col("low").alias("node"), F.lit(0).alias("ups"), F.lit(1).alias("root"))
+    ends = highs.union(lows).groupBy("node").agg(F.sum("ups").alias("ups"), F.max("root").alias("root"))
+    return ends.filter("ups + root > 1").agg(F.count("*")).first()[0] == 0

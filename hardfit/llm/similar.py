@@ -167,17 +167,17 @@ def group_sets(sets: DataFrame, docs: DataFrame, width: int, percent: int) -> Da
     return _weighed(members.union(alone), percent)
 
 
-def links_within(groups: DataFrame, percent: int, differ: tuple[str, ...] = ("node",)) -> DataFrame:
+def links_within(groups: DataFrame, percent: int, differ: str = "node") -> DataFrame:
     """Links (a, b) that connect all sets of a group that similar pairs within it connect.
 
     The set with the least excess, the hub, is alike to every set whose excess it makes up for. All
     pairs without a shared change that are alike are connected through it. What remains are pairs
     with a set beyond the hub's reach; they share a number of changes that follows from their
-    excesses. So of each set that many changes, less one, are not looked up: those that most sets of
-    the group share. Pairs that center and hub connect already are left out, and so are pairs whose
-    numbers of changes are too unlike, or that share too few of the changes looked up.
+    excesses. The changes of each set are numbered, those that most sets of the group share first.
+    The last change that an alike pair shares then has that number at least in both sets, so sets
+    meet only by such changes. Pairs that center and hub connect already are left out.
 
-    Only pairs that differ in all columns of ``differ`` are asked for.
+    Only pairs that differ in the column ``differ`` are asked for.
     """
     hubs = groups.groupBy("center").agg(F.min(F.struct("excess", "node", "near")).alias("hub"))
     groups = cut_lineage(groups.join(hubs, "center"))
@@ -187,25 +187,20 @@ def links_within(groups: DataFrame, percent: int, differ: tuple[str, ...] = ("no
 
     worth = 2 * (100 + percent)
     changes = groups.select(
-        "center", "node", "excess", (~reached).alias("far"), (F.col("near") | reached & F.col("hub.near")).alias("tied"),
-        F.ceil((F.col("excess") + F.col("hub.excess")) / worth).alias("least_far"),
-        F.ceil((F.greatest("excess", 1 - F.col("hub.excess")) + F.col("excess")) / worth).alias("least"),
-        (worth * F.col("n_changes") - F.col("excess")).alias("reach"), F.struct(*differ).alias("who"), F.explode("changes").alias("token"),
+        "center", "node", "excess", F.col("hub.excess").alias("least"), (F.col("near") | reached & F.col("hub.near")).alias("tied"),
+        F.col(differ).alias("who"), F.explode("changes").alias("token"),
     )
     common = changes.groupBy("center", "token").agg(F.count("*").alias("sets")).filter("sets > 1")
     usual_first = Window.partitionBy("center", "node").orderBy(F.desc("sets"), "token")
-    shared = cut_lineage(changes.join(common, ["center", "token"]).withColumn("nth", F.row_number().over(usual_first)))
+    numbered = changes.join(common, ["center", "token"]).withColumn("most", worth * F.row_number().over(usual_first))
+    shared = cut_lineage(numbered.filter("excess + greatest(excess, 1 - least) <= most or excess + least between 1 and most"))
     name = F.struct("center", "node")  # a set may visit several centers
-    far = shared.filter("far and nth >= least_far").select(
-        "center", "token", name.alias("a"), F.col("excess").alias("excess_a"), F.col("reach").alias("reach_a"),
-        F.col("tied").alias("tied_a"), F.col("who").alias("who_a"), "least_far",
+    far = shared.filter("excess + least between 1 and most").select(
+        "center", "token", name.alias("a"), *(F.col(c).alias(f"{c}_a") for c in ("excess", "most", "tied", "who"))
     )
-    others = shared.filter("nth >= least").select("center", "token", name.alias("b"), "excess", "reach", "tied", "who", "least")
-    met = far.join(others, ["center", "token"]).filter("a != b and excess_a >= excess and not (tied_a and tied)")
-    met = met.filter("excess_a <= reach and excess <= reach_a").filter(" and ".join(f"who_a.{c} != who.{c}" for c in differ))
-    enough = F.ceil((F.col("excess_a") + F.col("excess")) / worth) - F.greatest("least_far", "least") + 1
-    counted = met.groupBy("a", "b", enough.alias("enough")).agg(F.count("*").alias("common"))
-    pairs = cut_lineage(counted.filter("common >= enough").select("a", "b"))
+    others = shared.filter("excess + greatest(excess, 1 - least) <= most").select("center", "token", name.alias("b"), "excess", "most", "tied", "who")
+    met = far.join(others, ["center", "token"]).filter("excess_a >= excess and excess_a + excess <= least(most_a, most)")
+    pairs = cut_lineage(met.filter("who_a != who and not (tied_a and tied)").select("a", "b").distinct())
     left = groups.select(name.alias("a"), F.col("changes").alias("left"), F.col("excess").alias("excess_a"))
     right = groups.select(name.alias("b"), F.col("changes").alias("right"), F.col("excess").alias("excess_b"))
     alike = F.col("excess_a") + F.col("excess_b") <= worth * F.size(F.array_intersect("left", "right"))
@@ -213,18 +208,25 @@ def links_within(groups: DataFrame, percent: int, differ: tuple[str, ...] = ("no
     return direct.union(to_hub).union(found).filter("a != b")
 
 
-def links_of_guests(visits: DataFrame, groups: DataFrame, tokens: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect sets with the groups they visit, for each (node, center) of ``visits``.
+def describe_guests(visits: DataFrame, groups: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The columns of ``group_sets`` for each (node, center) of ``visits``: a set and another group that it may have links to.
 
     A guest is described by its changes from the center, as members are. It stays only if it is alike to
     the center or some member lies as far out, so a set meets a few members of a large group, not all.
     """
     reach = groups.groupBy("center").agg(F.max(2 * (100 + percent) * F.col("n_changes") - F.col("excess")).alias("reach"))
-    guests = _weighed(_differences(visits, tokens), percent).join(reach, "center", "left").filter("near or excess <= reach").drop("reach")
-    guests = cut_lineage(guests.withColumn("guest", F.lit(True)))
-    hosts = groups.join(guests.select("center").distinct(), "center", "left_semi").withColumn("guest", F.lit(False))
-    both = guests.unionByName(hosts).join(roots, "node")
-    return links_within(both, percent, ("guest", "root"))
+    guests = _weighed(_differences(visits, tokens), percent).join(reach, "center", "left")
+    return cut_lineage(guests.filter("near or excess <= reach").drop("reach"))
+
+
+def near_roots(groups: DataFrame) -> DataFrame:
+    """node, center and root: a set that center and further centers connect ``node`` with, or ``node``.
+
+    Sets with equal roots are connected; sets that are connected may have different ones.
+    """
+    above = groups.filter("near and node != center").select(F.col("node").alias("center"), F.col("center").alias("above"))
+    root = F.when(F.col("near"), F.coalesce("above", "center")).otherwise(F.col("node"))
+    return groups.select("node", "center", "near").join(above, "center", "left").select("node", "center", root.alias("root"))
 
 
 def _may_reach(least: str, most: str, percent: int) -> Column:
@@ -276,13 +278,11 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     ))
 
     groups = cut_lineage(group_sets(sets, docs, width, percent))
-    links = cut_lineage(links_within(groups, percent))
-    family = cut_lineage(components(links))
 
     # The matrix: tokens that sets of two groups have among their first ones.
     tokens = cut_lineage(first_tokens(texts, counts, width, percent)).repartition("token")
     shared = tokens.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least != most").select("token")
-    places = sets.select("node", "n").join(groups.select("node", "center"), "node", "left").join(family, "node", "left").select(
+    places = sets.select("node", "n").join(near_roots(groups), "node", "left").select(
         "node", "n", F.coalesce("center", "node").alias("group"), F.coalesce("root", "node").alias("root")
     )
     matrix = cut_lineage(tokens.join(shared, "token").distinct().join(places, "node"))
@@ -294,9 +294,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     visits = cut_lineage(opened.select(F.col("a").alias("node"), F.col("group").alias("center")))
     wanted = visits.select("node").union(visits.select("center")).distinct()
     visitors = cut_lineage(_tokens_of(docs, wanted.join(sets, "node"), width))
-    late = cut_lineage(links_of_guests(visits, groups, visitors, places.select("node", "root"), percent))
+    guests = describe_guests(visits, groups, visitors, percent)
 
-    family = cut_lineage(components(links.union(late)))
+    family = cut_lineage(components(links_within(groups.unionByName(guests), percent)))
     named = sets.join(family, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc").alias("component"))
     component = named.join(smallest, "root").select("node", "component")

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from hardfit.llm import similar
+from hardfit.llm import graph, similar
 from hardfit.llm.lineruns import drop_repeated_lines
 from hardfit.llm.repeats import drop_repeated_strings
 from hardfit.llm.similar import similar_documents
@@ -144,6 +144,41 @@ def test_sets_do_not_meet_by_the_usual_changes_of_their_group(spark, monkeypatch
     assert compared == [0]
 
 
+def test_sets_meet_only_by_changes_that_others_have_too(spark, monkeypatch):
+    # Invented sets. Ten far ones share four changes with ten near ones, but would have to share seven to be alike.
+    # The near ones have enough changes, but only five that occur twice. Thirty more make other changes usual.
+    far = [(i, 0, [1, 2, 3, 4, 5, 11, 12, 13, 14, *range(100 * i, 100 * i + 25)], 34, 3500, False) for i in range(1, 11)]
+    near = [(i, 0, [6, 11, 12, 13, 14, *range(100 * i, 100 * i + 15)], 20, -1000, True) for i in range(11, 21)]
+    more = [(i, 0, [1, 2, 3, 4, 5, 6], 6, -1400, True) for i in range(21, 51)]
+    groups = spark.createDataFrame(
+        [(0, 0, [], 0, -1500, True), *far, *near, *more],
+        "node long, center long, changes array<long>, n_changes int, excess long, near boolean",
+    )
+    compared = []
+
+    def cut(df):
+        if df.columns == ["a", "b"]:
+            compared.append(df.count())
+        return df
+
+    monkeypatch.setattr(similar, "cut_lineage", cut)
+    similar.links_within(groups, 85)
+    assert compared == [0]
+
+
+def test_components_take_few_rounds(spark, monkeypatch):
+    written, kept = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: written.append(df) or kept(df))
+
+    def roots(links):
+        return sorted(map(tuple, graph.components(spark.createDataFrame(links, "a long, b long")).collect()))
+
+    assert roots([(1, 5), (5, 7), (5, 7), (7, 1), (2, 3), (4, 4)]) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+    assert len(written) == 3
+    assert roots([(i, i + 1) for i in range(40)]) == [(i, 0) for i in range(41)]
+    assert roots([]) == []
+
+
 def test_groups_meet_only_by_tokens_of_sets_that_may_link(spark):
     # Made-up sets that all have token 7: a larger one, one connected already, and one that may link with the first.
     rows = [(7, 1, 100, 1, 1), (7, 2, 300, 2, 2), (7, 3, 100, 3, 1), (7, 4, 90, 4, 4), (8, 4, 90, 4, 4)]
